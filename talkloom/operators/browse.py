@@ -53,7 +53,8 @@ def page_of_requests(requests: DataFrame, listing: DataFrame) -> DataFrame:
     req = req.select("request_id", "tag", start.alias("_start"), end.alias("_end")).where(
         F.col("_start") <= F.col("_end"))
     positions = req.select("request_id", "tag", "_start",
-                           F.explode(F.sequence("_start", "_end")).cast("int").alias("r"))
+                           F.explode(F.sequence("_start", "_end")).alias("_r"))
+    positions = positions.withColumn("r", F.col("_r").cast("int")).drop("_r")
     out = positions.join(listing, ["tag", "r"])
     return out.select("request_id", (F.col("r") - F.col("_start") + 1).cast("int").alias("pos"),
                       "_id", "title")
