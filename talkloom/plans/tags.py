@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..operators import tags as tg
 from ..operators.ranking import row_number_by
+from ..operators.similarity import similar_by_tags
 from ..session import fresh_path
 from ..sources.documents import Collection
 from ..sources.tables import Tables
@@ -97,3 +98,8 @@ def frequent_tag_sets(spark: SparkSession, root: str, min_support: float = 0.01)
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(sets)
     return model.freqItemsets.select(F.array_sort("items").alias("items"),
                                      F.col("freq").cast("long").alias("freq"))
+
+
+def similar_talks_by_tags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Each talk's ten most similar talks by Jaccard similarity of tag sets."""
+    return similar_by_tags(Tables(spark, root).talk_tags, k)
