@@ -147,3 +147,146 @@ def refresh_talk_catalog(spark: SparkSession, root: str) -> DataFrame:
     target = fresh_path(spark, "catalog")
     Collection(spark, target).upsert(catalog_from_tables(t, merged), "_id")
     return Collection(spark, target).read()
+
+
+def _least_row_sql(table: str, order: str) -> str:
+    return (f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
+            f"{order}) AS _rn FROM {table} WHERE id IS NOT NULL) WHERE _rn = 1")
+
+
+_TALKS_LEAST = _least_row_sql(
+    "talks", "url NULLS FIRST, title NULLS FIRST, speakers NULLS FIRST, slug NULLS FIRST")
+
+# The catalog documents, stated as one SQL statement.
+TALK_CATALOG_SQL = f"""
+WITH t AS ({_TALKS_LEAST}),
+     d AS ({_least_row_sql("talk_details",
+                           "description NULLS FIRST, duration NULLS FIRST, publishedAt NULLS FIRST")}),
+     i AS ({_least_row_sql("talk_images", "url NULLS FIRST")}),
+     r AS (SELECT id, list(related_id ORDER BY pos, related_id, title NULLS FIRST) AS id_related_list,
+                  list(title ORDER BY pos, related_id, title NULLS FIRST) AS title_related_list
+           FROM talk_related WHERE id IS NOT NULL AND related_id IS NOT NULL GROUP BY id),
+     g AS (SELECT id, list(tag ORDER BY tag) AS tags FROM talk_tags
+           WHERE id IS NOT NULL AND tag IS NOT NULL GROUP BY id)
+SELECT t.id AS _id, t.id AS id_related, t.slug, t.speakers, t.title, t.url, d.description, d.duration,
+       d.publishedAt, i.url AS image_url, r.id_related_list, r.title_related_list, g.tags
+FROM t LEFT JOIN d ON d.id = t.id LEFT JOIN i ON i.id = t.id LEFT JOIN r ON r.id = t.id
+     LEFT JOIN g ON g.id = t.id
+"""
+
+KEY_AUDIT_SQL = "SELECT count(*) AS total_rows, count(id) AS keyed_rows, count(DISTINCT id) AS distinct_ids FROM talks"
+
+RELATED_LISTS_ALIGNED_SQL = """
+SELECT id, list(related_id ORDER BY pos, related_id, title NULLS FIRST) AS id_related_list,
+       list(title ORDER BY pos, related_id, title NULLS FIRST) AS title_related_list
+FROM talk_related WHERE id IS NOT NULL AND related_id IS NOT NULL GROUP BY id
+"""
+
+RELATED_LISTS_AS_CODED_SQL = """
+WITH l AS (
+  SELECT id,
+         coalesce(list(related_id ORDER BY pos, related_id NULLS FIRST, title NULLS FIRST)
+                  FILTER (WHERE related_id IS NOT NULL), []) AS id_related_list,
+         coalesce(list(title ORDER BY pos, related_id NULLS FIRST, title NULLS FIRST)
+                  FILTER (WHERE title IS NOT NULL), []) AS title_related_list
+  FROM talk_related WHERE id IS NOT NULL GROUP BY id)
+SELECT id, id_related_list, title_related_list, len(id_related_list) <> len(title_related_list) AS lengths_differ
+FROM l
+"""
+
+ZIP_RELATED_PAIRS_SQL = f"""
+WITH l AS ({RELATED_LISTS_AS_CODED_SQL}),
+     x AS (SELECT id, id_related_list AS a, title_related_list AS b,
+                  unnest(range(greatest(len(id_related_list), len(title_related_list)))) AS idx FROM l)
+SELECT id, CAST(idx AS INTEGER) AS idx, a[idx + 1] AS related_id, b[idx + 1] AS related_title FROM x
+"""
+
+TAGS_PER_TALK_SQL = """
+SELECT id, list(tag ORDER BY tag) AS tags, count(*) AS tag_rows FROM talk_tags
+WHERE id IS NOT NULL AND tag IS NOT NULL GROUP BY id
+"""
+
+DUPLICATE_TALK_IDS_SQL = """
+WITH d AS (SELECT id, slug, speakers, title, url, count(*) AS n FROM talks WHERE id IS NOT NULL
+           GROUP BY ALL)
+SELECT id, CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_rows FROM d GROUP BY id HAVING sum(n) >= 2
+"""
+
+DANGLING_EDGES_SQL = """
+SELECT id, pos, related_id, title,
+       CASE WHEN related_id IS NULL THEN 'null_target' WHEN related_id = '' THEN 'empty_target'
+            ELSE 'unknown_target' END AS reason
+FROM talk_related r
+WHERE related_id IS NULL OR related_id = ''
+   OR NOT EXISTS (SELECT 1 FROM talks t WHERE t.id = r.related_id)
+"""
+
+CATALOG_QUALITY_SQL = """
+WITH ids AS (SELECT DISTINCT id FROM talks WHERE id IS NOT NULL)
+SELECT ids.id,
+  (SELECT count(*) FROM talk_details d WHERE d.id = ids.id) AS detail_rows,
+  (SELECT count(*) FROM talk_images i WHERE i.id = ids.id) AS image_rows,
+  (SELECT count(*) FROM talk_tags g WHERE g.id = ids.id) AS tag_rows,
+  (SELECT count(*) FROM talk_related r WHERE r.id = ids.id) AS edge_rows,
+  (SELECT count(*) FROM talk_related r WHERE r.id = ids.id AND (r.related_id IS NULL OR r.related_id = ''
+      OR NOT EXISTS (SELECT 1 FROM talks t WHERE t.id = r.related_id))) AS dangling_edges
+FROM ids
+"""
+
+TALK_CARDS_SQL = f"""
+SELECT _id AS id, coalesce(title, '') AS title, coalesce(speakers, '') AS main_speaker,
+       coalesce(description, '') AS details, coalesce(id_related_list, []) AS related_videos
+FROM ({TALK_CATALOG_SQL})
+"""
+
+TALKS_WITH_TAG_SQL = f"SELECT _id, title FROM ({TALK_CATALOG_SQL}) WHERE list_contains(tags, 'science')"
+
+BROWSE_TAG_PAGES_SQL = f"""
+WITH c AS ({TALK_CATALOG_SQL}),
+     p AS (SELECT DISTINCT tag, _id, title FROM (SELECT unnest(tags) AS tag, _id, title FROM c)),
+     r AS (SELECT tag, _id, title, row_number() OVER (PARTITION BY tag ORDER BY _id) - 1 AS r,
+                  count(*) OVER (PARTITION BY tag) AS n FROM p)
+SELECT tag, CAST(r // 6 + 1 AS INTEGER) AS page, CAST(r % 6 + 1 AS INTEGER) AS pos, _id, title,
+       (r // 6 + 1) * 6 <= n AS page_full
+FROM r
+"""
+
+PAGINATE_CATALOG_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY _id) AS INTEGER) AS pos, _id, title
+FROM (SELECT _id, title FROM ({TALK_CATALOG_SQL}) ORDER BY _id LIMIT 10 OFFSET 0)
+"""
+
+UPSERT_CATALOG_UPDATES_SQL = """
+WITH rows AS (SELECT id, slug, speakers, title, url, CAST(NULL AS TIMESTAMPTZ) AS version_at FROM talks
+              UNION ALL
+              SELECT id, slug, speakers, title, url, delivered_at FROM talk_updates),
+     k AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY version_at DESC NULLS LAST,
+                 url NULLS FIRST, title NULLS FIRST, speakers NULLS FIRST, slug NULLS FIRST) AS rn
+           FROM rows WHERE id IS NOT NULL)
+SELECT id, slug, speakers, title, url, version_at FROM k WHERE rn = 1
+"""
+
+TALK_UPDATE_CHANGES_SQL = f"""
+WITH base AS (SELECT CAST(NULL AS TIMESTAMPTZ) AS delivered_at, id, slug, speakers, title, url
+              FROM ({_TALKS_LEAST})),
+     dl AS (SELECT delivered_at, id, slug, speakers, title, url FROM (
+              SELECT *, row_number() OVER (PARTITION BY delivered_at, id ORDER BY url NULLS FIRST,
+                     title NULLS FIRST, speakers NULLS FIRST, slug NULLS FIRST) AS rn
+              FROM talk_updates WHERE id IS NOT NULL) WHERE rn = 1),
+     v AS (SELECT * FROM base UNION ALL SELECT * FROM dl),
+     w AS (SELECT *, lag(slug) OVER o AS p_slug, lag(speakers) OVER o AS p_speakers,
+                  lag(title) OVER o AS p_title, lag(url) OVER o AS p_url,
+                  lag(1) OVER o AS has_prev
+           FROM v WINDOW o AS (PARTITION BY id ORDER BY delivered_at ASC NULLS FIRST)),
+     c AS (SELECT delivered_at, id, has_prev,
+                  list_filter([CASE WHEN slug IS DISTINCT FROM p_slug THEN 'slug' END,
+                               CASE WHEN speakers IS DISTINCT FROM p_speakers THEN 'speakers' END,
+                               CASE WHEN title IS DISTINCT FROM p_title THEN 'title' END,
+                               CASE WHEN url IS DISTINCT FROM p_url THEN 'url' END],
+                              lambda x: x IS NOT NULL) AS diffs
+           FROM w WHERE delivered_at IS NOT NULL)
+SELECT delivered_at, id,
+       CASE WHEN has_prev IS NULL THEN 'new' WHEN len(diffs) > 0 THEN 'changed' ELSE 'unchanged' END AS change,
+       CASE WHEN has_prev IS NULL THEN [] ELSE diffs END AS changed_fields
+FROM c
+"""

@@ -180,3 +180,59 @@ def related_follow_rate(spark: SparkSession, root: str) -> DataFrame:
 def next_talks_for_users(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return hs.next_talks(_resolved(t), catalog_from_tables(t))
+
+CODED_PROFILE_SQL = """
+WITH s1 AS (SELECT k.id AS video_id FROM talks k LEFT JOIN watch_history h ON h.url = k.url),
+     s2 AS (SELECT g.tag, s1.video_id FROM talk_tags g LEFT JOIN s1 ON s1.video_id = g.id)
+SELECT tag, count(*) AS tag_count, list({'video_id': video_id} ORDER BY video_id NULLS FIRST) AS videos
+FROM s2 GROUP BY tag
+"""
+
+USER_PROFILES_SQL = f"""
+WITH c AS ({USER_TAG_COUNTS_SQL})
+SELECT CAST(user_id AS VARCHAR) AS _id, user_id,
+       list({{'tag': tag, 'tag_count': tag_count,
+              'videos': list_transform(videos, lambda v: {{'video_id': v}})}}
+            ORDER BY tag_count DESC, tag) AS all_tags_info
+FROM c GROUP BY user_id
+"""
+
+UNNEST_PROFILES_SQL = f"""
+SELECT CAST(user_id AS VARCHAR) AS _id, tag, tag_count FROM ({USER_TAG_COUNTS_SQL})
+"""
+
+PROFILE_TOKENS_SQL = """
+SELECT DISTINCT user_id,
+       substr(translate(to_base64(unhex(sha256(CAST(user_id AS VARCHAR)))), '+/', '-_'), 1, 8) AS token
+FROM watch_history WHERE user_id IS NOT NULL
+"""
+
+TOP_TALKS_PER_TAG_SQL = f"""
+WITH r AS ({RESOLVE_VIEWS_SQL}),
+     v AS (SELECT video_id AS id, count(*) AS views FROM r GROUP BY 1),
+     c AS (SELECT DISTINCT tag, id FROM talk_tags WHERE tag IS NOT NULL AND id IS NOT NULL),
+     x AS (SELECT c.tag, c.id, v.views,
+                  row_number() OVER (PARTITION BY c.tag ORDER BY v.views DESC, c.id) AS rk
+           FROM c JOIN v ON v.id = c.id)
+SELECT tag, CAST(rk AS INTEGER) AS rank, id, views FROM x WHERE rk <= 10
+"""
+
+INTEREST_DRIFT_SQL = f"""
+WITH r AS ({RESOLVE_VIEWS_SQL}),
+     p AS (SELECT r.user_id, CAST(date_trunc('month', r.viewed_at) AS DATE) AS month, t.tag
+           FROM r JOIN talk_tags t ON t.id = r.video_id
+           WHERE r.user_id IS NOT NULL AND t.tag IS NOT NULL),
+     c AS (SELECT user_id, month, tag, count(*) AS pairs FROM p GROUP BY ALL)
+SELECT user_id, month, tag, pairs, pairs / sum(pairs) OVER (PARTITION BY user_id, month) AS share FROM c
+"""
+
+FOLLOW_RATE_SQL = f"""
+WITH r AS ({RESOLVE_VIEWS_SQL}),
+     o AS (SELECT *, lead(video_id) OVER w AS nv, lead(event_id) OVER w AS ne FROM r
+           WHERE user_id IS NOT NULL
+           WINDOW w AS (PARTITION BY user_id ORDER BY viewed_at, event_id, video_id)),
+     t AS (SELECT video_id, nv FROM o WHERE ne IS NOT NULL AND ne <> event_id),
+     l AS (SELECT DISTINCT id, related_id FROM talk_related WHERE related_id IS NOT NULL)
+SELECT t.video_id AS id, count(*) AS transitions, count(l.id) AS followed
+FROM t LEFT JOIN l ON l.id = t.video_id AND l.related_id = t.nv GROUP BY t.video_id
+"""

@@ -103,3 +103,13 @@ def frequent_tag_sets(spark: SparkSession, root: str, min_support: float = 0.01)
 def similar_talks_by_tags(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Each talk's ten most similar talks by Jaccard similarity of tag sets."""
     return similar_by_tags(Tables(spark, root).talk_tags, k)
+
+TAG_VIDEO_INDEX_SQL = """
+WITH p AS (SELECT g.tag, k.id AS video_id, k.title AS video_title
+           FROM talk_tags g LEFT JOIN talks k ON k.id = g.id)
+SELECT tag, count(*) AS tag_count,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, tag ASC NULLS LAST) AS INTEGER) AS rank,
+       list({'video_id': video_id, 'video_title': video_title}
+            ORDER BY video_id NULLS FIRST, video_title NULLS FIRST) AS videos
+FROM p GROUP BY tag
+"""
