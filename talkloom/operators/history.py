@@ -22,9 +22,10 @@ from .ranking import row_number_by, top_n_per_group, with_next_row
 VIEW_COLUMNS = ("event_id", "user_id", "url", "viewed_at", "received_at")
 
 
-def distinct_views(history: DataFrame) -> DataFrame:
-    """One row per event_id (copies of an event are equal in every column)."""
-    return history.dropDuplicates(["event_id"])
+def distinct_views(history: DataFrame, columns: tuple[str, ...] = VIEW_COLUMNS) -> DataFrame:
+    """One row per event_id.  Copies of an event are equal in every column, so
+    a hash aggregation on the needed columns removes them (map-side first)."""
+    return history.select(*columns).distinct()
 
 
 def talk_urls(talks: DataFrame) -> DataFrame:
@@ -36,14 +37,14 @@ def talk_urls(talks: DataFrame) -> DataFrame:
 def resolve_views(history: DataFrame, talks: DataFrame) -> DataFrame:
     """(event_id, user_id, video_id, viewed_at): one row per view and talk its
     URL matches exactly; unresolved views drop out."""
-    views = distinct_views(history).select("event_id", "user_id", "url", "viewed_at")
+    views = distinct_views(history, ("event_id", "user_id", "url", "viewed_at"))
     return views.join(talk_urls(talks), "url", "inner").select(
         "event_id", "user_id", "video_id", "viewed_at")
 
 
 def unknown_views(history: DataFrame, talks: DataFrame) -> DataFrame:
     """Views whose URL is NULL or matches no talk, with the reason."""
-    views = distinct_views(history).select("event_id", "user_id", "url")
+    views = distinct_views(history, ("event_id", "user_id", "url"))
     urls = talk_urls(talks).select("url").distinct()
     missing = views.join(urls, "url", "left_anti")
     return missing.select("event_id", "user_id", "url",
@@ -76,7 +77,8 @@ def approx_viewers_per_talk(resolved: DataFrame, rsd: float = 0.01) -> DataFrame
 
 def user_summary(history: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per signed-in user: views, resolved views, distinct talks, first/last view."""
-    views = distinct_views(history).where(F.col("user_id").isNotNull())
+    views = distinct_views(history, ("event_id", "user_id", "viewed_at")).where(
+        F.col("user_id").isNotNull())
     base = views.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("views"),
         F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view"))
@@ -110,6 +112,15 @@ def user_tag_counts(resolved: DataFrame, tags: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list("video_id")).alias("videos"))
 
 
+def user_tag_totals(resolved: DataFrame, tags: DataFrame) -> DataFrame:
+    """(user_id, tag, tag_count) without the talk lists, for rankings."""
+    per_talk = (resolved.where(F.col("user_id").isNotNull())
+                .groupBy("user_id", "video_id").agg(F.count(F.lit(1)).alias("_views")))
+    pairs = per_talk.join(tag_multiplicity(tags), "video_id", "inner")
+    return pairs.groupBy("user_id", "tag").agg(
+        F.sum(F.col("_views") * F.col("mult")).cast("long").alias("tag_count"))
+
+
 def top_tags_per_user(counts: DataFrame, k: int = 10) -> DataFrame:
     """Each user's ``k`` most frequent tags (ties by tag; ties never extend the cut)."""
     ranked = top_n_per_group(counts, ["user_id"],

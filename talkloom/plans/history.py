@@ -108,7 +108,7 @@ def user_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def top_tags_per_user(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return hs.top_tags_per_user(hs.user_tag_counts(_resolved(t), t.talk_tags))
+    return hs.top_tags_per_user(hs.user_tag_totals(_resolved(t), t.talk_tags))
 
 
 def profiles_from_tables(t: Tables) -> DataFrame:
