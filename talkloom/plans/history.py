@@ -11,7 +11,7 @@ from ..operators import history as hs
 from ..session import fresh_path
 from ..sources.documents import Collection
 from ..sources.tables import Tables
-from .catalog import catalog_from_tables
+from .catalog import TALK_CATALOG_SQL, catalog_from_tables
 
 RESOLVE_VIEWS_SQL = """
 WITH v AS (SELECT DISTINCT event_id, user_id, url, viewed_at FROM watch_history),
@@ -115,6 +115,12 @@ def profiles_from_tables(t: Tables) -> DataFrame:
     return hs.user_profiles(hs.user_tag_counts(_resolved(t), t.talk_tags))
 
 
+def profile_ids(t: Tables) -> DataFrame:
+    """The ``_id`` of every stored profile: users with a resolved, tagged view."""
+    users = hs.user_tag_totals(_resolved(t), t.talk_tags).select("user_id").distinct()
+    return users.select(F.col("user_id").cast("string").alias("_id"))
+
+
 def write_profiles(spark: SparkSession, profiles: DataFrame, target: str) -> str:
     """Upsert profile documents by ``_id`` into the profile collection."""
     return Collection(spark, target).upsert(profiles, "_id")
@@ -236,3 +242,20 @@ WITH r AS ({RESOLVE_VIEWS_SQL}),
 SELECT t.video_id AS id, count(*) AS transitions, count(l.id) AS followed
 FROM t LEFT JOIN l ON l.id = t.video_id AND l.related_id = t.nv GROUP BY t.video_id
 """
+
+NEXT_TALKS_SQL = f"""
+WITH r AS ({RESOLVE_VIEWS_SQL}),
+     s AS (SELECT * FROM r WHERE user_id IS NOT NULL),
+     last AS (SELECT user_id, video_id FROM (
+                SELECT *, row_number() OVER (PARTITION BY user_id
+                          ORDER BY viewed_at DESC, event_id DESC, video_id ASC) AS rn FROM s) WHERE rn = 1),
+     c AS ({TALK_CATALOG_SQL}),
+     w AS (SELECT l.user_id, unnest(c.id_related_list) AS id, unnest(range(len(c.id_related_list))) AS pos
+           FROM last l JOIN c ON c._id = l.video_id),
+     k AS (SELECT w.user_id, w.id, min(w.pos) AS pos FROM w
+           WHERE w.id IN (SELECT _id FROM c)
+             AND NOT EXISTS (SELECT 1 FROM s WHERE s.user_id = w.user_id AND s.video_id = w.id)
+           GROUP BY w.user_id, w.id),
+     x AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY pos) AS rk FROM k)
+SELECT x.user_id, CAST(x.rk AS INTEGER) AS rank, x.id, c.title FROM x JOIN c ON c._id = x.id WHERE x.rk <= 6
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from talkloom.operators import history as hs
 from talkloom.plans import catalog, history, io
 from talkloom.session import fresh_path
+from talkloom.sources.csv import write_csv_quoted
 from talkloom.sources.documents import Collection
 from talkloom.sources.tables import Tables
 
@@ -104,3 +105,19 @@ def test_each_view_resolves_to_a_talk_at_most_once(spark, root):
     t = Tables(spark, root)
     resolved = hs.resolve_views(t.watch_history, t.talks)
     assert resolved.select("event_id", "video_id").distinct().count() == resolved.count()
+
+
+def test_catalog_job_reads_quoted_csv_extracts(spark, root):
+    t = Tables(spark, root)
+    folder = fresh_path(spark, "extracts")
+    paths = {}
+    for name in catalog.EXTRACTS:
+        paths[name] = f"{folder}/{name}"
+        write_csv_quoted(getattr(t, name), paths[name])
+    extracts = catalog.read_csv_extracts(spark, paths)
+    target = fresh_path(spark, "catalog-from-csv")
+    catalog.catalog_job(spark, extracts, target)
+    got = Collection(spark, target).read()
+    want = catalog.catalog_from_tables(t)
+    assert spark_rows(got.select("_id", "title", "speakers")) == spark_rows(
+        want.select("_id", "title", "speakers"))
