@@ -36,10 +36,17 @@ def talk_urls(talks: DataFrame) -> DataFrame:
 
 def resolve_views(history: DataFrame, talks: DataFrame) -> DataFrame:
     """(event_id, user_id, video_id, viewed_at): one row per view and talk its
-    URL matches exactly; unresolved views drop out."""
-    views = distinct_views(history, ("event_id", "user_id", "url", "viewed_at"))
-    return views.join(talk_urls(talks), "url", "inner").select(
+    URL matches exactly; unresolved views drop out.
+
+    The URL join comes first (map-side when the talk side is small enough to
+    broadcast), and the redelivered copies, being identical rows, are removed
+    afterwards on the compact (event, user, talk, time) rows, so the one
+    shuffle of the log carries ids instead of URL strings.
+    """
+    views = history.select("event_id", "user_id", "url", "viewed_at")
+    resolved = views.join(talk_urls(talks), "url", "inner").select(
         "event_id", "user_id", "video_id", "viewed_at")
+    return resolved.distinct()
 
 
 def unknown_views(history: DataFrame, talks: DataFrame) -> DataFrame:
