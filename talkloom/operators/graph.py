@@ -74,50 +74,45 @@ def connected_components(talks: DataFrame, related: DataFrame, max_rounds: int =
 
 
 def pagerank(talks: DataFrame, related: DataFrame, damping: float = 0.85,
-             tol: float = 1e-9, max_iter: int = 300) -> DataFrame:
+             tol: float = 1e-10, max_iter: int = 400, rounds_per_check: int = 10) -> DataFrame:
     """(id, rank): the PageRank fixed point, dangling nodes spread evenly.
 
-    Power iteration.  Each round is materialised once, and a single aggregate
-    over it yields both the L1 change and the dangling mass the next round
-    needs, so no round is computed twice.  Iteration stops when the L1 change
-    falls below ``tol``; the distance to the fixed point is then below
-    ``tol * damping / (1 - damping)``.  Each round reads the previous ranks
-    twice, so the ranks are checkpointed every round: the plan stays one round
-    deep instead of doubling, and a lost executor recomputes one round only.
+    With uniform teleport and dangling mass spread uniformly, the PageRank
+    vector is ``x / sum(x)`` for the solution of ``x = damping * P'x +
+    (1 - damping) / N``, where ``P'`` simply drops the dangling nodes' (empty)
+    rows (Langville and Meyer, "Deeper inside PageRank", 2004).  That iteration
+    needs no global sum per round, so each round is one join and one
+    aggregation on the previous round, ``rounds_per_check`` rounds are chained
+    lazily, and only then the vector is checkpointed and the L1 change checked.
+    Iteration stops when that change per round falls below ``tol``.
     """
     spark = talks.sparkSession
     ensure_checkpoint_dir(spark)
-    n_df = nodes(talks)
+    n_df = nodes(talks).checkpoint()
+    n = n_df.count()
+    if n == 0:
+        return n_df.select("id", F.lit(0.0).alias("rank"))
     e = edges(talks, related)
     deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    w = e.join(deg, "src").select("src", "dst", (1.0 / F.col("_deg")).alias("_w")).checkpoint()
-    has_out = deg.select(F.col("src").alias("id"), F.lit(True).alias("_out"))
-    ranks = n_df.join(has_out, "id", "left").select(
-        "id", F.coalesce("_out", F.lit(False)).alias("_out")).checkpoint()
-    stats = ranks.agg(F.count(F.lit(1)).alias("n"),
-                      F.sum(F.when(~F.col("_out"), 1).otherwise(0)).alias("d")).first()
-    n = stats["n"]
-    if n == 0:
-        return ranks.select("id", F.lit(0.0).alias("rank"))
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n))
-    dangling = (stats["d"] or 0) / n
+    w = e.join(deg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w")).checkpoint()
     base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        inflow = (ranks.select(F.col("id").alias("src"), "rank").join(w, "src")
-                  .groupBy(F.col("dst").alias("id"))
-                  .agg(F.sum(F.col("rank") * F.col("_w")).alias("_in")))
-        nxt = ranks.select("id", "_out", F.col("rank").alias("_old")).join(inflow, "id", "left").select(
-            "id", "_out", "_old",
-            (F.lit(base) + F.lit(damping) * (F.coalesce("_in", F.lit(0.0)) + F.lit(dangling / n)))
-            .alias("rank"))
-        nxt = nxt.checkpoint()
-        agg = nxt.agg(F.sum(F.abs(F.col("rank") - F.col("_old"))).alias("delta"),
-                      F.sum(F.when(~F.col("_out"), F.col("rank")).otherwise(0.0)).alias("d")).first()
-        ranks = nxt.drop("_old")
-        dangling = agg["d"] or 0.0
-        if agg["delta"] < tol:
+    x = n_df.select("id", F.lit(1.0 / n).alias("x"))
+    done = 0
+    while done < max_iter:
+        prev = x
+        for _ in range(rounds_per_check):
+            inflow = (x.select(F.col("id").alias("src"), "x").join(w, "src")
+                      .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("x") * F.col("_w")).alias("_in")))
+            x = n_df.join(inflow, "id", "left").select(
+                "id", (F.lit(base) + F.coalesce("_in", F.lit(0.0))).alias("x"))
+        done += rounds_per_check
+        x = x.checkpoint()
+        delta = (x.join(prev.withColumnRenamed("x", "_p"), "id")
+                 .agg(F.sum(F.abs(F.col("x") - F.col("_p")))).first()[0])
+        if delta / rounds_per_check < tol:
             break
-    return ranks.select("id", "rank")
+    total = x.agg(F.sum("x")).first()[0]
+    return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
 
 
 def reach_within_three(talks: DataFrame, related: DataFrame) -> DataFrame:
