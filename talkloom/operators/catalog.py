@@ -32,6 +32,31 @@ def filter_not_null_key(df: DataFrame, key: str = "id") -> DataFrame:
     return df.where(F.col(key).isNotNull())
 
 
+def project_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Keep the mapped columns under their new names (``{"id": "video_id"}``)."""
+    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
+
+
+def nest_struct(df: DataFrame, name: str, cols: list[str]) -> DataFrame:
+    """Pack columns into one struct column (non-NULL even when all fields are)."""
+    return df.withColumn(name, F.struct(*[F.col(c) for c in cols]))
+
+
+def join_details(talks: DataFrame, details: DataFrame) -> DataFrame:
+    """Talks with every matching details row (a talk with two rows appears twice)."""
+    return talks.join(details.select("id", "description", "duration", "publishedAt"), "id", "left")
+
+
+def join_images(talks: DataFrame, images: DataFrame) -> DataFrame:
+    """Talks with every matching image row, the image URL as ``image_url``."""
+    return talks.join(images.select("id", F.col("url").alias("image_url")), "id", "left")
+
+
+def document_keys(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Copy ``id`` to ``_id`` and ``id_related`` and order the document fields."""
+    return df.select(F.col("id").alias("_id"), F.col("id").alias("id_related"), *columns)
+
+
 def least_row_per_key(df: DataFrame, key: str, order: tuple[str, ...],
                       rename: dict[str, str] | None = None) -> DataFrame:
     """One row per non-NULL key: the least row comparing ``order`` columns left
@@ -103,8 +128,7 @@ def talk_catalog(talks: DataFrame, details: DataFrame, images: DataFrame,
     tag = tags_per_talk(tags).drop("tag_rows")
     doc = (base.join(det, "id", "left").join(img, "id", "left")
            .join(rel, "id", "left").join(tag, "id", "left"))
-    return doc.select(F.col("id").alias("_id"), F.col("id").alias("id_related"),
-                      *CATALOG_COLUMNS[2:])
+    return document_keys(doc, CATALOG_COLUMNS[2:])
 
 
 def duplicate_ids(talks: DataFrame) -> DataFrame:

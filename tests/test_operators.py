@@ -178,3 +178,22 @@ def test_cooccurrence_counts_each_talk_once(spark):
         [("1", "a"), ("1", "a"), ("1", "b"), ("2", "b"), ("2", "a"), ("2", ""), ("3", None), (None, "a")],
         "id string, tag string")
     assert rows(tg.tag_cooccurrence(tags)) == [("a", "b", 2)]
+
+
+def test_fan_out_joins_and_lookups(spark):
+    talks = spark.createDataFrame([("1", "a"), ("2", "b")], "id string, title string")
+    details = spark.createDataFrame([("1", "d1", "60", "x"), ("1", "d2", "70", "y")],
+                                    "id string, description string, duration string, publishedAt string")
+    images = spark.createDataFrame([("1", "i1"), ("1", "i2")], "id string, url string")
+    assert cat.join_images(cat.join_details(talks, details), images).count() == 5
+    docs = cat.talk_catalog(talks.withColumn("slug", F.lit("s")).withColumn("speakers", F.lit(None).cast("string"))
+                            .withColumn("url", F.lit("u")), details, images,
+                            spark.createDataFrame([], "id string, pos int, related_id string, title string"),
+                            spark.createDataFrame([], "id string, tag string"))
+    ids = spark.createDataFrame([("1",), ("9",), ("1",)], "id string")
+    assert [r._id for r in rq.related_by_id(docs, ids).collect()] == ["1"]
+    profiles = spark.createDataFrame([("1", 1)], "_id string, n int")
+    assert rq.profile_by_id(profiles, ids).count() == 1
+    assert cat.project_rename(talks, {"id": "video_id", "title": "video_title"}).columns == [
+        "video_id", "video_title"]
+    assert cat.nest_struct(talks, "v", ["id", "title"]).where(F.col("v").isNull()).count() == 0
