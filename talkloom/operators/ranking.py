@@ -25,19 +25,16 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _numbered(df: DataFrame, group_cols: list[str], order: list, num_partitions: int | None) -> DataFrame:
     """Rows sorted by (group, order) across partitions, tagged with the partition
     index and a per-partition sequence number, and materialised."""
     ensure_checkpoint_dir(df.sparkSession)
     keys = _as_cols(group_cols) + _as_cols(order)
-    n = _partitions(df, num_partitions)
-    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without a fixed count, adaptive execution merges adjacent small ranges,
+    # which keeps the partitions in key order.
+    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions
+              else df.repartitionByRange(*keys))
+    tagged = (ranged.sortWithinPartitions(*keys)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
     return tagged.checkpoint(eager=True)
