@@ -13,7 +13,7 @@ watched a million times joins its tags once per viewer, not once per view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import utc_month
@@ -162,7 +162,7 @@ def unnest_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def coded_profile(history: DataFrame, talks: DataFrame, tags: DataFrame) -> DataFrame:
-    """The profile as first coded: the whole log is one history and both joins
+    """The catalog-preserving profile: the whole log is one history and both joins
     keep their left side, so every talk and tag row survives.
 
     A talks row stands for ``max(1, views of its url)`` rows and a tag row for

@@ -146,7 +146,7 @@ def profile_tokens(spark: SparkSession, root: str, salt: str = "") -> DataFrame:
 
 
 def coded_history_tag_profile(spark: SparkSession, root: str) -> DataFrame:
-    """The profile as first coded, and its single profile document.
+    """The catalog-preserving history profile, and its single profile document.
 
     The document is stored as its ``all_tags_info`` entries, one row per tag
     under the document's ``_id``, so no task ever holds the whole vocabulary.
