@@ -121,7 +121,7 @@ def upsert_job(spark: SparkSession, talks: DataFrame, updates_df: DataFrame, tar
     done = deliveries.select("version_at").distinct()
     if applied is not None:
         done = done.unionByName(applied).distinct()
-    done.write.mode("overwrite").parquet(snapshot + "_applied")
+    done.write.mode("errorifexists").parquet(snapshot + "_applied")
     return snapshot
 
 

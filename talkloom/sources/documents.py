@@ -1,10 +1,11 @@
 """Document collections stored as versioned snapshots.
 
 A collection is a folder of numbered snapshots ``v00000001``, ``v00000002``...
-Each write goes to a new snapshot folder, never over the one being read, and a
-snapshot counts only once Spark has written its ``_SUCCESS`` marker.  A job
-stopped halfway leaves an unfinished folder that the restarted job rewrites,
-so a restart gives the same snapshot.  Works on any Hadoop file system.
+Each write goes to a new, never used snapshot folder, so nothing is written
+over a snapshot being read and nothing is deleted.  A snapshot counts only
+once Spark has written its ``_SUCCESS`` marker; a job stopped halfway leaves
+an unfinished folder that readers skip, and the restarted job writes the same
+content under the next number.  Works on any Hadoop file system.
 """
 
 from __future__ import annotations
@@ -86,11 +87,10 @@ class Collection:
         return reader.load(self.snapshot_path(version))
 
     def write(self, df: DataFrame, sort_within: list[str] | None = None) -> str:
-        """Write ``df`` as the next snapshot and return its folder."""
-        latest = self.latest_version()
-        target = self.snapshot_path((latest or 0) + 1)
-        # An unfinished folder at this version is a leftover of a stopped run.
-        document_sink(df, target, self.fmt, mode="overwrite", sort_within=sort_within)
+        """Write ``df`` as a new snapshot and return its folder."""
+        used = self._versions()
+        target = self.snapshot_path((used[-1] if used else 0) + 1)
+        document_sink(df, target, self.fmt, mode="errorifexists", sort_within=sort_within)
         return target
 
     def upsert(self, incoming: DataFrame, key: str = "_id") -> str:

@@ -2,6 +2,6 @@
 
 Every job keeps a checkpoint, so a stopped job restarts where it left off:
 file sinks commit each micro-batch atomically, and keyed tables are written
-per micro-batch id, so a replayed batch overwrites itself instead of counting
-twice.
+per micro-batch id and read as the newest row per key, so a replayed batch
+never counts twice.
 """

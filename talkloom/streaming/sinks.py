@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from pyspark.sql.types import StructType
 from ..sources.documents import path_exists
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
@@ -35,14 +38,17 @@ def append_to_files(df: DataFrame, target: str, checkpoint: str,
 
 def upsert_by_batch(df: DataFrame, target: str, checkpoint: str, output_mode: str = "update",
                     available_now: bool = True) -> StreamingQuery:
-    """Write the rows each micro-batch changed to ``target/batch_id=<id>``.
+    """Write the rows each micro-batch changed to ``target/batch_id=<id>/``.
 
-    A replayed batch rewrites its own folder, so the table never double
-    counts; ``read_keyed`` keeps the newest row per key.
+    Every attempt writes its own sub-folder and nothing is overwritten.  A
+    batch replayed after a restart holds the same rows as its first attempt,
+    and ``read_keyed`` keeps one row per key from the newest batch, so replays
+    never count twice.  A failed attempt leaves no committed files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{target}/{BATCH_COLUMN}={batch_id}"))
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(
+            f"{target}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
 
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write))
