@@ -112,22 +112,26 @@ def test_row_number_by_equals_window_with_a_hot_group(spark):
     random.seed(1)
     data = [("hot" if random.random() < 0.6 else f"g{random.randint(0, 20)}", i) for i in range(3000)]
     df = spark.createDataFrame(data, "g string, v long")
-    got = rows(ranking.row_number_by(df, ["g"], [F.col("v").desc()], "r"), "g", "v", "r")
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     want = rows(df.withColumn("r", F.row_number().over(w)), "g", "v", "r")
-    assert got == want
-    glob = rows(ranking.row_number_by(df, [], [F.col("v").asc()], "r"), "v", "r")
-    assert glob == sorted(((v, v + 1) for _, v in data), key=repr)
+    # A fixed partition count forces the range-partitioned path; without it a
+    # table this small takes the single-task window.
+    for parts in (5, None):
+        got = rows(ranking.row_number_by(df, ["g"], [F.col("v").desc()], "r", parts), "g", "v", "r")
+        assert got == want
+        glob = rows(ranking.row_number_by(df, [], [F.col("v").asc()], "r", parts), "v", "r")
+        assert glob == sorted(((v, v + 1) for _, v in data), key=repr)
 
 
 def test_next_row_equals_lead(spark):
     random.seed(2)
     data = [(random.choice([1, 1, 1, 2, 3]), i, random.randint(0, 9)) for i in range(2000)]
     df = spark.createDataFrame(data, "u long, t long, x long")
-    got = rows(ranking.with_next_row(df, ["u"], [F.col("t")], ["x"]), "u", "t", "x", "next_x")
     w = Window.partitionBy("u").orderBy("t")
     want = rows(df.withColumn("next_x", F.lead("x").over(w)), "u", "t", "x", "next_x")
-    assert got == want
+    for parts in (7, None):
+        got = rows(ranking.with_next_row(df, ["u"], [F.col("t")], ["x"], parts), "u", "t", "x", "next_x")
+        assert got == want
 
 
 def test_jaccard_fallback_for_large_sets_is_exact(spark):
