@@ -13,7 +13,7 @@ watched a million times joins its tags once per viewer, not once per view.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import utc_month
@@ -268,3 +268,20 @@ def next_talks(resolved: DataFrame, catalog: DataFrame, k: int = 6) -> DataFrame
             .groupBy("user_id", "id", "title").agg(F.min("pos").alias("pos")))
     ranked = top_n_per_group(cand, ["user_id"], [F.col("pos").asc()], k)
     return ranked.select("user_id", "rank", "id", "title")
+
+
+def monthly_tag_trends(resolved: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per UTC month and tag: (view, tag row) pairs over all viewers, the tag's
+    share of that month's pairs, and the change in pairs against the previous
+    month that had pairs for the tag (NULL for its first month)."""
+    per_talk = resolved.groupBy(utc_month("viewed_at").alias("month"), "video_id").agg(
+        F.count(F.lit(1)).alias("_views"))
+    pairs = per_talk.join(tag_multiplicity(tags), "video_id", "inner")
+    out = pairs.groupBy("month", "tag").agg(
+        F.sum(F.col("_views") * F.col("mult")).cast("long").alias("pairs"))
+    totals = out.groupBy("month").agg(F.sum("pairs").alias("_total"))
+    # One row per month and tag: the window per tag holds one row per month.
+    prev = Window.partitionBy("tag").orderBy("month")
+    return out.join(totals, "month").select(
+        "month", "tag", "pairs", (F.col("pairs") / F.col("_total")).alias("share"),
+        (F.col("pairs") - F.lag("pairs").over(prev)).alias("change"))

@@ -259,3 +259,21 @@ WITH r AS ({RESOLVE_VIEWS_SQL}),
      x AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY pos) AS rk FROM k)
 SELECT x.user_id, CAST(x.rk AS INTEGER) AS rank, x.id, c.title FROM x JOIN c ON c._id = x.id WHERE x.rk <= 6
 """
+
+
+def monthly_tag_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Which topics grow or fade: tag view pairs per UTC month, their share of
+    the month and the change against the tag's previous month."""
+    t = Tables(spark, root)
+    return hs.monthly_tag_trends(_resolved(t), t.talk_tags)
+
+
+MONTHLY_TAG_TRENDS_SQL = f"""
+WITH r AS ({RESOLVE_VIEWS_SQL}),
+     p AS (SELECT CAST(date_trunc('month', r.viewed_at) AS DATE) AS month, t.tag
+           FROM r JOIN talk_tags t ON t.id = r.video_id WHERE t.tag IS NOT NULL),
+     c AS (SELECT month, tag, count(*) AS pairs FROM p GROUP BY ALL)
+SELECT month, tag, pairs, pairs / sum(pairs) OVER (PARTITION BY month) AS share,
+       pairs - lag(pairs) OVER (PARTITION BY tag ORDER BY month) AS change
+FROM c
+"""

@@ -61,8 +61,10 @@ def build_tag_video_index(spark: SparkSession, root: str) -> DataFrame:
     """Tag -> talks index with counts, ranked, written in rank order."""
     t = Tables(spark, root)
     index = tg.tag_video_index(t.talk_tags, t.talks)
-    ranked = row_number_by(index, [], tg.frequency_order(), "rank").select(
-        "tag", "tag_count", "rank", "videos")
+    # Rank the small (tag, count) table, then attach the lists by tag.
+    ranks = row_number_by(index.select("tag", "tag_count"), [], tg.frequency_order(), "rank")
+    ranked = ranks.join(index.select("tag", "videos"), ranks["tag"].eqNullSafe(index["tag"])).select(
+        ranks["tag"], "tag_count", "rank", "videos")
     store = Collection(spark, fresh_path(spark, "tag_index"))
     store.write(ranked.repartitionByRange(F.col("rank")), sort_within=["rank"])
     return store.read()
