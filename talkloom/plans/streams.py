@@ -8,10 +8,14 @@ checkpoint: nothing is lost and nothing is counted twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import fresh_path
+from ..sources.documents import path_exists
 from ..sources.tables import Tables
 from ..streaming import requests as srq
 from ..streaming import views as sv
@@ -44,20 +48,49 @@ def run_late_views(spark: SparkSession, folder: str, pattern: str, schema: Struc
     return spark.read.parquet(target)
 
 
+def _final_watermark(query) -> dt.datetime:
+    """The event-time watermark the query reached (epoch when it saw no data)."""
+    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
+    marks = [m for m in marks if m]
+    if not marks:
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return max(dt.datetime.fromisoformat(m.replace("Z", "+00:00")) for m in marks)
+
+
+def _closed_and_open(spark: SparkSession, stream_out: DataFrame, batch_out: DataFrame,
+                     window_end: F.Column, target: str, checkpoint: str) -> DataFrame:
+    """Append closed windows from the stream, then add the windows still open
+    at the final watermark, computed by the same plan over the log as a batch.
+
+    Windows close in event time: with a finite log the last ones stay open, so
+    they are reported from the batch plan and become final rows of the append
+    table once later data moves the watermark past them.
+    """
+    query = append_to_files(stream_out, target, checkpoint)
+    _run(query)
+    watermark = _final_watermark(query)
+    open_rows = batch_out.where(window_end > F.lit(watermark).cast("timestamp"))
+    if not path_exists(spark, f"{target}/_spark_metadata"):
+        return open_rows
+    return spark.read.schema(stream_out.schema).parquet(target).unionByName(open_rows)
+
+
 def run_daily_talk_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                          talks: DataFrame, target: str, checkpoint: str) -> DataFrame:
     stream = _log_stream(spark, folder, pattern, schema)
-    out = sv.daily_talk_views(stream, talks)
-    _run(upsert_by_batch(out, target, checkpoint))
-    return read_keyed(spark, target, ["day", "id"], out.schema)
+    batch = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    day_end = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400)
+    return _closed_and_open(spark, sv.daily_talk_views(stream, talks),
+                            sv.daily_talk_views(batch, talks), day_end, target, checkpoint)
 
 
 def run_hourly_tag_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                          talks: DataFrame, tags: DataFrame, target: str, checkpoint: str) -> DataFrame:
     stream = _log_stream(spark, folder, pattern, schema)
-    out = sv.hourly_tag_views(stream, talks, tags)
-    _run(upsert_by_batch(out, target, checkpoint))
-    return read_keyed(spark, target, ["hour_start", "tag"], out.schema)
+    batch = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
+    hour_end = F.timestamp_seconds(F.unix_seconds("hour_start") + 3600)
+    return _closed_and_open(spark, sv.hourly_tag_views(stream, talks, tags),
+                            sv.hourly_tag_views(batch, talks, tags), hour_end, target, checkpoint)
 
 
 def run_user_tag_counts(spark: SparkSession, folder: str, pattern: str, schema: StructType,

@@ -43,9 +43,14 @@ def late_views(views: DataFrame) -> DataFrame:
 
 
 def _counted_views(views: DataFrame, talks: DataFrame) -> DataFrame:
-    """Deduplicated, on-time views resolved to talks (watermark on viewed_at)."""
-    on_time = views.where(~_is_late()).withWatermark("viewed_at", LATENESS)
-    distinct = on_time.dropDuplicatesWithinWatermark(["event_id"])
+    """Deduplicated, on-time views resolved to talks (watermark on viewed_at
+    for a stream; the same rows from a batch of the log)."""
+    on_time = views.where(~_is_late())
+    if views.isStreaming:
+        distinct = on_time.withWatermark("viewed_at", LATENESS).dropDuplicatesWithinWatermark(
+            ["event_id"])
+    else:
+        distinct = on_time.dropDuplicates(["event_id"])
     return distinct.join(talk_urls(talks), "url", "inner")
 
 
