@@ -18,7 +18,7 @@ from ..functions.text import utc_date, utc_hour_start
 from ..operators.history import tag_multiplicity, talk_urls
 
 LATENESS = "48 hours"
-LATENESS_SECONDS = 48 * 3600
+LATENESS_MICROS = 48 * 3600 * 1_000_000
 # The log arrives in arrival order; a short delay on arrival time is enough to
 # recognise redelivered copies.
 ARRIVAL_DELAY = "1 hour"
@@ -30,16 +30,20 @@ def dedup_views(views: DataFrame) -> DataFrame:
         ["event_id"])
 
 
+def _delay_micros() -> F.Column:
+    """Exact arrival delay; timestamps carry fractions of a second."""
+    return F.unix_micros("received_at") - F.unix_micros("viewed_at")
+
+
 def _is_late() -> F.Column:
-    return (F.unix_seconds("received_at") - F.unix_seconds("viewed_at")) > F.lit(LATENESS_SECONDS)
+    return _delay_micros() > F.lit(LATENESS_MICROS)
 
 
 def late_views(views: DataFrame) -> DataFrame:
     """Distinct events arriving more than 48 hours after the view, with the delay."""
     late = dedup_views(views.where(_is_late()))
     return late.select("event_id", "user_id", "url", "viewed_at", "received_at",
-                       (F.unix_seconds("received_at") - F.unix_seconds("viewed_at"))
-                       .alias("delay_seconds"))
+                       F.floor(_delay_micros() / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
 
 
 def _counted_views(views: DataFrame, talks: DataFrame) -> DataFrame:

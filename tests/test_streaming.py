@@ -62,9 +62,12 @@ def test_user_tag_counts_follow_the_batch_profile(spark, root, log_chunks):
     assert_same_rows(spark_rows(got), spark_rows(batch))
 
 
+def _delay_micros():
+    return F.unix_micros("received_at") - F.unix_micros("viewed_at")
+
+
 def _on_time(t):
-    return hs.distinct_views(t.watch_history).where(
-        F.unix_seconds("received_at") - F.unix_seconds("viewed_at") <= 48 * 3600)
+    return hs.distinct_views(t.watch_history).where(_delay_micros() <= 48 * 3600 * 10**6)
 
 
 def test_daily_talk_views_count_on_time_views(spark, root, log_chunks):
@@ -92,11 +95,9 @@ def test_hourly_tag_views_count_pairs_and_viewers(spark, root, log_chunks):
 def test_late_views_are_set_aside_once(spark, root, log_chunks):
     t = Tables(spark, root)
     got = _run_in_two_steps(spark, log_chunks, lambda *a: streams.run_late_views(spark, *a))
-    late = hs.distinct_views(t.watch_history).where(
-        F.unix_seconds("received_at") - F.unix_seconds("viewed_at") > 48 * 3600)
+    late = hs.distinct_views(t.watch_history).where(_delay_micros() > 48 * 3600 * 10**6)
     expected = late.select("event_id", "user_id", "url", "viewed_at", "received_at",
-                           (F.unix_seconds("received_at") - F.unix_seconds("viewed_at"))
-                           .alias("delay_seconds"))
+                           F.floor(_delay_micros() / 10**6).cast("long").alias("delay_seconds"))
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
