@@ -117,7 +117,11 @@ def collection_scan(spark: SparkSession, source: str, schema: StructType, fmt: s
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .load(source))
-    ok = F.col(CORRUPT_COLUMN).isNull()
+    # The check reads every declared field, so the reader parses (and type
+    # checks) whole documents even when a later step needs only a few columns:
+    # the same line must not pass for a count and fail for a collect.
+    whole = F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]))
+    ok = F.col(CORRUPT_COLUMN).isNull() & (F.length(whole) > 0)
     for name in required:
         ok = ok & F.col(name).isNotNull()
     docs = raw.where(ok).select(*[f.name for f in schema.fields])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from talkloom.operators import history as hs
 from talkloom.plans import catalog, history, io
+from talkloom.plans.profiles_io import read_profiles
 from talkloom.session import fresh_path
 from talkloom.sources.csv import write_csv_quoted
 from talkloom.sources.documents import Collection
@@ -121,3 +122,19 @@ def test_catalog_job_reads_quoted_csv_extracts(spark, root):
     want = catalog.catalog_from_tables(t)
     assert spark_rows(got.select("_id", "title", "speakers")) == spark_rows(
         want.select("_id", "title", "speakers"))
+
+
+def test_schema_checked_read_does_not_depend_on_the_projection(spark, tmp_path):
+    # The lines below are made up for the test: good documents and broken ones.
+    lines = [
+        "not json at all",
+        '{"all_tags_info": []}',
+        '{"_id": "bad-1", "all_tags_info": "not a list"}',
+        '{"_id": ',
+        '{"_id": "bad-2", "all_tags_info": [{"tag": "x", "tag_count": "two"}]}',
+        '{"_id": "ok", "all_tags_info": [{"tag": "x", "tag_count": 2, "videos": [{"video_id": "1"}]}]}',
+    ]
+    (tmp_path / "profiles.json").write_text("\n".join(lines) + "\n")
+    docs, rejected = read_profiles(spark, [str(tmp_path)])
+    assert docs.count() == len(docs.collect()) == docs.select("_id").count() == 1
+    assert rejected.count() == len(rejected.collect()) == 5
