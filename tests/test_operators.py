@@ -201,3 +201,14 @@ def test_fan_out_joins_and_lookups(spark):
     assert cat.project_rename(talks, {"id": "video_id", "title": "video_title"}).columns == [
         "video_id", "video_title"]
     assert cat.nest_struct(talks, "v", ["id", "title"]).where(F.col("v").isNull()).count() == 0
+
+
+def test_hot_group_is_spread_over_partitions(spark):
+    rows_ = [("hot" if i % 5 < 3 else f"g{i % 7}", i) for i in range(20000)]
+    df = spark.createDataFrame(rows_, "g string, v long")
+    numbered = ranking._numbered(df, ["g"], [F.col("v")], 8)
+    parts = numbered.where(F.col("g") == "hot").select(F.spark_partition_id()).distinct().count()
+    assert parts >= 3
+    ranked = ranking.row_number_by(df, ["g"], [F.col("v")], "r", 8)
+    hot = ranked.where(F.col("g") == "hot").agg(F.min("r"), F.max("r"), F.count(F.lit(1))).first()
+    assert tuple(hot) == (1, 12000, 12000)
