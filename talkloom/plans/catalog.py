@@ -15,6 +15,7 @@ EXTRACTS = ("talks", "talk_details", "talk_images", "talk_related", "talk_tags")
 
 
 def catalog_from_tables(t: Tables, talks: DataFrame | None = None) -> DataFrame:
+    """The catalog documents built from the five extracts (optionally another talk list)."""
     return cat.talk_catalog(talks if talks is not None else t.talks, t.talk_details,
                             t.talk_images, t.talk_related, t.talk_tags)
 
@@ -40,6 +41,7 @@ def catalog_job(spark: SparkSession, extracts: dict[str, DataFrame], target: str
 
 
 def build_talk_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Build the catalog and upsert it by _id into a catalog collection; return the stored documents."""
     t = Tables(spark, root)
     target = fresh_path(spark, "catalog")
     catalog_job(spark, {name: getattr(t, name) for name in EXTRACTS}, target)
@@ -47,52 +49,64 @@ def build_talk_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def key_audit_talks(spark: SparkSession, root: str) -> DataFrame:
+    """Total talk rows, rows with an id and distinct ids, in one pass."""
     return cat.key_audit(Tables(spark, root).talks)
 
 
 def related_lists_aligned(spark: SparkSession, root: str) -> DataFrame:
+    """Parallel related-id and related-title lists per talk, aligned edge by edge."""
     return cat.related_lists(Tables(spark, root).talk_related)
 
 
 def related_lists_as_coded(spark: SparkSession, root: str) -> DataFrame:
+    """Related-id and related-title lists that each drop their own NULLs, and whether they misalign."""
     return cat.related_lists_as_coded(Tables(spark, root).talk_related)
 
 
 def tags_per_talk(spark: SparkSession, root: str) -> DataFrame:
+    """The sorted tag list of each talk id."""
     return cat.tags_per_talk(Tables(spark, root).talk_tags)
 
 
 def zip_related_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Numbered (related id, related title) pairs from the independently filtered lists."""
     return cat.zip_related_pairs(cat.related_lists_as_coded(Tables(spark, root).talk_related))
 
 
 def duplicate_talk_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Talk ids on several rows, with how many of those rows differ."""
     return cat.duplicate_ids(Tables(spark, root).talks)
 
 
 def catalog_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per talk: side-table row counts and related edges that lead nowhere."""
     t = Tables(spark, root)
     return cat.quality_report(t.talks, t.talk_details, t.talk_images, t.talk_tags, t.talk_related)
 
 
 def dangling_related_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Related edges without a target talk, with the reason."""
     t = Tables(spark, root)
     return cat.dangling_edges(t.talks, t.talk_related)
 
 
 def talk_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Client talk cards with empty strings and lists in place of NULLs."""
     return cat.talk_cards(catalog_from_tables(Tables(spark, root)))
 
 
 def talks_with_tag(spark: SparkSession, root: str, tag: str = "science") -> DataFrame:
+    """Catalog talks carrying one tag exactly."""
     return browse.talks_with_tag(catalog_from_tables(Tables(spark, root)), tag)
 
 
 def browse_tag_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every six-talk page of every tag listing, in id order."""
     return browse.tag_pages(browse.tag_listing(catalog_from_tables(Tables(spark, root))))
 
 
 def paginate_catalog(spark: SparkSession, root: str, page: int = 1, per_page: int = 10) -> DataFrame:
+    """One page of the catalog in id order."""
     return browse.paginate(catalog_from_tables(Tables(spark, root)), page, per_page)
 
 
@@ -126,6 +140,7 @@ def upsert_job(spark: SparkSession, talks: DataFrame, updates_df: DataFrame, tar
 
 
 def upsert_catalog_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the talk-list deliveries (newest version wins) and store the merged list as a snapshot."""
     t = Tables(spark, root)
     target = fresh_path(spark, "talk_list")
     upsert_job(spark, t.talks, t.talk_updates, target)
@@ -133,6 +148,7 @@ def upsert_catalog_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def talk_update_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each delivery changed per talk: new, changed fields, or unchanged."""
     t = Tables(spark, root)
     return updates.delivery_changes(t.talks, t.talk_updates)
 

@@ -76,42 +76,51 @@ def _resolved(t: Tables) -> DataFrame:
 
 
 def resolve_views_to_talks(spark: SparkSession, root: str) -> DataFrame:
+    """Each view of the log resolved to the talk(s) its URL names."""
     return _resolved(Tables(spark, root))
 
 
 def unknown_history_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Views whose URL is missing or names no talk, with the reason."""
     t = Tables(spark, root)
     return hs.unknown_views(t.watch_history, t.talks)
 
 
 def most_watched_talks(spark: SparkSession, root: str) -> DataFrame:
+    """Talks ranked by their number of views."""
     return hs.most_watched(_resolved(Tables(spark, root)))
 
 
 def distinct_viewers_per_talk(spark: SparkSession, root: str) -> DataFrame:
+    """Views and exact distinct signed-in viewers per talk."""
     return hs.viewers_per_talk(_resolved(Tables(spark, root)))
 
 
 def approx_distinct_viewers_per_talk(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog estimate of distinct signed-in viewers per talk."""
     return hs.approx_viewers_per_talk(_resolved(Tables(spark, root)))
 
 
 def user_watch_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: views, resolved views, distinct talks, first and last view."""
     t = Tables(spark, root)
     return hs.user_summary(t.watch_history, _resolved(t))
 
 
 def user_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and tag: how often the user watched talks with the tag, and which talks."""
     t = Tables(spark, root)
     return hs.user_tag_counts(_resolved(t), t.talk_tags)
 
 
 def top_tags_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's ten most frequent viewing tags."""
     t = Tables(spark, root)
     return hs.top_tags_per_user(hs.user_tag_totals(_resolved(t), t.talk_tags))
 
 
 def profiles_from_tables(t: Tables) -> DataFrame:
+    """Per-user tag profile documents built from the log and the tags."""
     return hs.user_profiles(hs.user_tag_counts(_resolved(t), t.talk_tags))
 
 
@@ -127,6 +136,7 @@ def write_profiles(spark: SparkSession, profiles: DataFrame, target: str) -> str
 
 
 def build_user_tag_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Build the per-user profiles and upsert them by _id into the profile collection."""
     target = fresh_path(spark, "profiles")
     write_profiles(spark, profiles_from_tables(Tables(spark, root)), target)
     return Collection(spark, target).read()
@@ -140,6 +150,7 @@ def unnest_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_tokens(spark: SparkSession, root: str, salt: str = "") -> DataFrame:
+    """A short, stable, URL-safe label per user."""
     users = Tables(spark, root).watch_history.where(F.col("user_id").isNotNull()).select(
         "user_id").distinct()
     return users.select("user_id", profile_token("user_id", salt).alias("token"))
@@ -159,31 +170,37 @@ def coded_history_tag_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_popularity_by_views(spark: SparkSession, root: str) -> DataFrame:
+    """Tags ranked by how often talks carrying them were watched."""
     t = Tables(spark, root)
     return hs.tag_popularity(_resolved(t), t.talk_tags)
 
 
 def approx_top_tags_by_views(spark: SparkSession, root: str) -> DataFrame:
+    """Tags holding at least half a percent of all viewing, with their volume."""
     t = Tables(spark, root)
     return hs.heavy_tags_by_views(_resolved(t), t.talk_tags)
 
 
 def top_talks_per_tag_by_views(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most watched talks of each tag."""
     t = Tables(spark, root)
     return hs.top_talks_per_tag(_resolved(t), t.talk_tags)
 
 
 def user_interest_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and month, each tag's share of the user's viewing."""
     t = Tables(spark, root)
     return hs.interest_drift(_resolved(t), t.talk_tags)
 
 
 def related_follow_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often viewers go on to a talk listed as related to the one they watched."""
     t = Tables(spark, root)
     return hs.follow_rate(_resolved(t), t.talk_related)
 
 
 def next_talks_for_users(spark: SparkSession, root: str) -> DataFrame:
+    """Up to six unseen suggestions per user from their last talk's related list."""
     t = Tables(spark, root)
     return hs.next_talks(_resolved(t), catalog_from_tables(t))
 

@@ -55,10 +55,12 @@ def export_catalog_json_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def talk_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, usable durations and their minimum, maximum and mean."""
     return dt.duration_stats(Tables(spark, root).talk_details)
 
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate duration percentiles (rank error below 1%)."""
     return dt.duration_quantiles(Tables(spark, root).talk_details)
 
 

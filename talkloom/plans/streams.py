@@ -36,6 +36,7 @@ def _run(query) -> None:
 
 def run_dedup_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                     target: str, checkpoint: str) -> DataFrame:
+    """Stream the log into a table holding each event once."""
     stream = _log_stream(spark, folder, pattern, schema)
     _run(append_to_files(sv.dedup_views(stream), target, checkpoint))
     return spark.read.schema(schema).parquet(target)
@@ -43,6 +44,7 @@ def run_dedup_views(spark: SparkSession, folder: str, pattern: str, schema: Stru
 
 def run_late_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                    target: str, checkpoint: str) -> DataFrame:
+    """Stream the log into a table of views that arrived more than 48 hours late."""
     stream = _log_stream(spark, folder, pattern, schema)
     _run(append_to_files(sv.late_views(stream), target, checkpoint))
     return spark.read.parquet(target)
@@ -77,6 +79,7 @@ def _closed_and_open(spark: SparkSession, stream_out: DataFrame, batch_out: Data
 
 def run_daily_talk_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                          talks: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Stream on-time views into per-day talk counts, appending each day once closed."""
     stream = _log_stream(spark, folder, pattern, schema)
     batch = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
     day_end = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400)
@@ -86,6 +89,7 @@ def run_daily_talk_views(spark: SparkSession, folder: str, pattern: str, schema:
 
 def run_hourly_tag_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                          talks: DataFrame, tags: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Stream on-time views into per-hour tag volumes, appending each hour once closed."""
     stream = _log_stream(spark, folder, pattern, schema)
     batch = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
     hour_end = F.timestamp_seconds(F.unix_seconds("hour_start") + 3600)
@@ -95,6 +99,7 @@ def run_hourly_tag_views(spark: SparkSession, folder: str, pattern: str, schema:
 
 def run_user_tag_counts(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                         talks: DataFrame, tags: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Stream the log into running per-user tag counts."""
     stream = _log_stream(spark, folder, pattern, schema)
     out = sv.user_tag_counts(stream, talks, tags)
     _run(upsert_by_batch(out, target, checkpoint))
@@ -103,6 +108,7 @@ def run_user_tag_counts(spark: SparkSession, folder: str, pattern: str, schema:
 
 def run_related_talk_replies(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                              catalog: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Stream requests and answer each related-talks request once."""
     stream = _log_stream(spark, folder, pattern, schema)
     _run(append_to_files(srq.related_talk_replies(stream, catalog), target, checkpoint))
     return spark.read.parquet(target)
@@ -118,36 +124,42 @@ def _log_schema(t: Tables) -> StructType:
 
 
 def stream_dedup_views(spark: SparkSession, root: str) -> DataFrame:
+    """The viewing log streamed into a table holding each view once."""
     t = Tables(spark, root)
     return run_dedup_views(spark, root, "watch_history.parquet", _log_schema(t),
                            *_fresh(spark, "views"))
 
 
 def stream_late_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views arriving too late for the windowed counts, set aside from the stream."""
     t = Tables(spark, root)
     return run_late_views(spark, root, "watch_history.parquet", _log_schema(t),
                           *_fresh(spark, "late_views"))
 
 
 def stream_daily_talk_views(spark: SparkSession, root: str) -> DataFrame:
+    """Daily talk view counts from the streamed log."""
     t = Tables(spark, root)
     return run_daily_talk_views(spark, root, "watch_history.parquet", _log_schema(t), t.talks,
                                 *_fresh(spark, "daily_views"))
 
 
 def stream_hourly_tag_views(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly tag viewing volume from the streamed log."""
     t = Tables(spark, root)
     return run_hourly_tag_views(spark, root, "watch_history.parquet", _log_schema(t), t.talks,
                                 t.talk_tags, *_fresh(spark, "hourly_tags"))
 
 
 def stream_user_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user tag counts kept current from the streamed log."""
     t = Tables(spark, root)
     return run_user_tag_counts(spark, root, "watch_history.parquet", _log_schema(t), t.talks,
                                t.talk_tags, *_fresh(spark, "user_tags"))
 
 
 def stream_related_talk_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Related-talks requests answered as they stream in."""
     t = Tables(spark, root)
     return run_related_talk_replies(spark, root, "api_requests.parquet", t.api_requests.schema,
                                     catalog_from_tables(t), *_fresh(spark, "talk_replies"))

@@ -71,19 +71,23 @@ def build_tag_video_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_rows_with_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag row next to the total count of its tag."""
     return tg.tag_rows_with_frequency(Tables(spark, root).talk_tags)
 
 
 def orphan_tag_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Tag rows that refer to no talk."""
     t = Tables(spark, root)
     return tg.orphan_tag_rows(t.talk_tags, t.talks)
 
 
 def tag_variant_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that differ only by case or surrounding white space."""
     return tg.tag_variant_groups(Tables(spark, root).talk_tags)
 
 
 def tag_cooccurrence_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of tags, the talks carrying both."""
     return tg.tag_cooccurrence(Tables(spark, root).talk_tags)
 
 
