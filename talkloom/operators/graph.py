@@ -42,14 +42,21 @@ def _canonical(pairs: DataFrame) -> DataFrame:
             .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
 
 
-def connected_components(talks: DataFrame, related: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(id, component, size): component is the least id reachable ignoring
-    direction.  Alternates the large-star and small-star rounds of Kiveris et
-    al. (2014), which converge in O(log^2 n) rounds, each one join and one
-    aggregation, instead of one round per unit of graph diameter."""
-    spark = talks.sparkSession
-    ensure_checkpoint_dir(spark)
-    cur = _canonical(_both_ways(edges(talks, related))).checkpoint()
+def _fingerprint(pairs: DataFrame) -> tuple:
+    """Equal for equal sets of pairs."""
+    h = F.xxhash64("u", "v")
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(h), F.bit_xor(F.xxhash64(h, "u"))).first())
+
+
+def component_labels(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(id, component) for each node of the pairs (u, v): component is the least id
+    reachable ignoring direction.  Alternates the large-star and small-star
+    rounds of Kiveris et al. (2014), which converge in O(log^2 n) rounds, each
+    one join and one aggregation, instead of one round per unit of graph
+    diameter.  Raises RuntimeError if ``max_rounds`` rounds are not enough."""
+    ensure_checkpoint_dir(pairs.sparkSession)
+    cur = _canonical(pairs).checkpoint()
+    before = _fingerprint(cur)
     for _ in range(max_rounds):
         # Large star: every neighbour above u links to the least of u's neighbourhood.
         sym = cur.unionByName(cur.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -61,13 +68,20 @@ def connected_components(talks: DataFrame, related: DataFrame, max_rounds: int =
         low2 = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(low2, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             low2.select("u", F.col("m").alias("v")))
-        nxt = _canonical(small).checkpoint()
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
-        cur = nxt
-        if changed == 0:
-            break
-    label = cur.groupBy("u").agg(F.min("v").alias("component"))
-    out = nodes(talks).join(label.withColumnRenamed("u", "id"), "id", "left").select(
+        cur = _canonical(small).checkpoint()
+        now = _fingerprint(cur)
+        if now == before:
+            label = cur.groupBy("u").agg(F.min("v").alias("component"))
+            roots = label.select(F.col("component").alias("id"), "component").distinct()
+            return label.withColumnRenamed("u", "id").unionByName(roots)
+        before = now
+    raise RuntimeError(f"components not settled after {max_rounds} rounds")
+
+
+def connected_components(talks: DataFrame, related: DataFrame) -> DataFrame:
+    """(id, component, size): talks connected by watch-next links in any direction."""
+    label = component_labels(_both_ways(edges(talks, related)))
+    out = nodes(talks).join(label, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component"))
     sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return out.join(sizes, "component").select("id", "component", "size")
