@@ -1,14 +1,17 @@
 """Benchmark passages in a corpus, by a prefix-filtered join.
 
 Every benchmark item is cut into windows of consecutive words.  A document can
-hold a window only if it holds the window's rarest word, so documents meet the
-windows through those words alone.  The word's place in the window and in the
-document then fixes where the window would start; starts before the text or too
-near its end are dropped, and the words there are compared exactly.
+hold a window only if it holds the window's rarest pair of neighbouring words, so
+documents meet the windows through those pairs alone (a window of one word
+through that word).  The pair's place in the window and in the document then
+fixes where the window would start; starts before the text or too near its end
+are dropped, and the words there are compared exactly.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,6 +59,29 @@ def windows_of(items: DataFrame, width: int, id_col: str, text_col: str) -> Data
                        F.slice("l", F.col("at") + 1, F.col("length")).alias("loose")).distinct()
 
 
+def _shingles(words: Column, size: int) -> Column:
+    """A hash for each word and the ``size - 1`` after it."""
+    if size == 1:
+        return F.transform(words, lambda w: F.xxhash64(w))
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+
+
+def _starts(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
+    """(doc_id, at): where a window could start, and its length, judged by its rarest
+    shingle of ``size`` words over all documents."""
+    placed = windows.select("loose", "length", F.posexplode(_shingles(F.col("loose"), size)).alias("ahead", "shingle"))
+    words = docs.select("doc_id", loose_words(F.col("text")).alias("words"))
+    found = words.select("doc_id", F.posexplode(_shingles(F.col("words"), size)).alias("place", "shingle"))
+    counts = found.select("shingle").join(_copied(placed.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+    # A window with a shingle that no document has occurs nowhere.
+    rarest = placed.join(counts, "shingle", "left").groupBy("loose", "length").agg(
+        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "ahead")).alias("rarest")).where("rarest.count > 0")
+    keys = stored(rarest.select("rarest.shingle", "length", "rarest.ahead").groupBy("shingle").agg(
+        F.collect_set(F.struct("ahead", "length")).alias("places")), "rare-shingles")
+    return found.join(_copied(keys), "shingle").select("doc_id", "place", F.explode("places").alias("p")).select(
+        "doc_id", F.struct((F.col("place") - F.col("p.ahead")).alias("start"), F.col("p.length").alias("length")).alias("at"))
+
+
 def benchmark_leaks(docs: DataFrame, items: DataFrame, width: int = 10, id_col: str = "doc_id", text_col: str = "text",
                     item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, n_hit, n_items, items_sha256, contaminated) for each document.
@@ -68,17 +94,8 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, width: int = 10, id_col:
     none = F.lit(-(2**63)).cast("long")
     docs = id_and_text(docs, id_col, text_col).withColumn("doc_id", F.coalesce("doc_id", none))
     windows = stored(windows_of(items, width, item_id_col, item_text_col), "windows")
-    vocabulary = windows.select(F.explode("loose").alias("word")).distinct()
-    words = docs.select("doc_id", F.posexplode(loose_words(F.col("text"))).alias("place", "word"))
-    counts = words.select("word").join(_copied(vocabulary), "word").groupBy("word").count()
-    # A window with a word that no document has occurs nowhere.
-    placed = windows.select("loose", "length", F.posexplode("loose").alias("ahead", "word")).join(counts, "word", "left")
-    rarest = placed.groupBy("loose", "length").agg(
-        F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "word", "ahead")).alias("rarest")).where("rarest.count > 0")
-    keys = stored(rarest.select("rarest.word", "length", "rarest.ahead").groupBy("word").agg(
-        F.collect_set(F.struct("ahead", "length")).alias("places")), "rare-words")
-    starts = words.join(_copied(keys), "word").select("doc_id", "place", F.explode("places").alias("p")).select(
-        "doc_id", F.struct((F.col("place") - F.col("p.ahead")).alias("start"), F.col("p.length").alias("length")).alias("at"))
+    sizes = [r[0] for r in windows.select(F.least("length", F.lit(2))).distinct().collect()]
+    starts = reduce(DataFrame.unionByName, [_starts(docs, windows.where(F.least("length", F.lit(2)) == n), n) for n in sizes or [2]])
     starts = starts.where("at.start >= 0").groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
     found = stored(docs.join(starts, "doc_id").select(
         F.monotonically_increasing_id().alias("row"), "doc_id", exact_words(F.col("text")).alias("words"), "starts"), "candidates")
