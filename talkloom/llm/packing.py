@@ -32,7 +32,7 @@ _RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u
 class PieceIds(dict):
     """Token ids (little-endian unsigned 32-bit) by piece; empties itself when full."""
 
-    def __init__(self, ranks_file: str, limit: int = 300_000):
+    def __init__(self, ranks_file: str, limit: int = 600_000):
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
