@@ -11,7 +11,7 @@ QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 def usable_seconds(details: DataFrame) -> F.Column:
     """The duration as an integer when it is ASCII digits only, else NULL."""
     d = F.col("duration")
-    return F.when(d.rlike("^[0-9]+$"), d.try_cast("bigint"))
+    return F.when(d.rlike(r"^[0-9]+\z"), d.try_cast("bigint"))
 
 
 def duration_stats(details: DataFrame) -> DataFrame:

@@ -7,10 +7,6 @@ split across many tasks, number the rows inside each partition, and fix the
 numbers up with per-partition counts (one small row per partition and group).
 The numbered rows are checkpointed once so every later step sees the same
 partition layout, even when tasks are retried.
-
-Inputs whose estimated size is under the broadcast threshold (the bound Spark
-already trusts to ship a table to every task) take the plain window instead:
-they fit one task, and the range path's extra jobs would only add latency.
 """
 
 from __future__ import annotations
@@ -29,17 +25,6 @@ def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes and row widths)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_one_task(df: DataFrame) -> bool:
-    """True when the estimated size is under ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit > 0 and estimated_bytes(df) <= limit
-
-
 def _numbered(df: DataFrame, group_cols: list[str], order: list, num_partitions: int | None) -> DataFrame:
     """Rows sorted by (group, order) across partitions, tagged with the partition
     index and a per-partition sequence number, and materialised."""
@@ -55,18 +40,11 @@ def _numbered(df: DataFrame, group_cols: list[str], order: list, num_partitions:
     return tagged.checkpoint(eager=True)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def row_number_by(df: DataFrame, group_cols: list[str], order: list, name: str = "rank",
                   num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, 3... within each group in ``order`` (ties get
     distinct numbers, so pass a total order).  With no group columns this is a
     global ranking."""
-    if num_partitions is None and fits_one_task(df):
-        w = Window.partitionBy(*group_cols).orderBy(*_as_cols(order))
-        return df.withColumn(name, F.row_number().over(w))
     tagged = _numbered(df, group_cols, order, num_partitions)
     runs = tagged.groupBy(_PID, *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(_MID).alias("_first"))
@@ -93,12 +71,6 @@ def with_next_row(df: DataFrame, group_cols: list[str], order: list, carry: list
     A parallel ``lead``: each row is joined to its successor by sequence
     number, so a group larger than one task's memory still works.
     """
-    if num_partitions is None and fits_one_task(df):
-        w = Window.partitionBy(*group_cols).orderBy(*_as_cols(order))
-        out = df
-        for c in carry:
-            out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-        return out
     tagged = _numbered(df, group_cols, order, num_partitions)
     bounds = tagged.groupBy(_PID).agg(F.min(_MID).alias("_lo"), F.max(_MID).alias("_hi"))
     # The first row of the next non-empty partition follows a partition's last row.

@@ -111,32 +111,21 @@ def paginate_catalog(spark: SparkSession, root: str, page: int = 1, per_page: in
 
 
 def upsert_job(spark: SparkSession, talks: DataFrame, updates_df: DataFrame, target: str) -> str:
-    """Merge the deliveries not yet applied into the talk list stored at
-    ``target`` and write the result as a new snapshot.
+    """Merge all deliveries into the talk list stored at ``target`` and write the
+    result as a new snapshot.
 
-    Next to each snapshot the job records the delivery times it holds, so a
-    restarted job applies exactly the deliveries still missing.  The merge is
-    a maximum per id, hence idempotent and independent of delivery order.
+    The merge keeps the newest version of each id, so applying a delivery again,
+    in parts or in another order gives the same list, and a job that stopped at
+    any point is simply run again.
     """
     store = Collection(spark, target)
     current = store.read()
-    deliveries = updates_df.select(F.col("delivered_at").alias("version_at"), "id",
-                                   *updates.TALK_FIELDS)
     if current is None:
-        rows = talks.select(F.lit(None).cast("timestamp").alias("version_at"), "id",
-                            *updates.TALK_FIELDS)
-        applied = None
+        rows = talks.select(F.lit(None).cast("timestamp").alias("version_at"), "id", *updates.TALK_FIELDS)
     else:
         rows = current.select("version_at", "id", *updates.TALK_FIELDS)
-        applied = spark.read.parquet(store.snapshot_path(store.latest_version()) + "_applied")
-        deliveries = deliveries.join(applied, "version_at", "left_anti")
-    merged = updates.merge_versions(rows.unionByName(deliveries))
-    snapshot = store.write(merged)
-    done = deliveries.select("version_at").distinct()
-    if applied is not None:
-        done = done.unionByName(applied).distinct()
-    done.write.mode("errorifexists").parquet(snapshot + "_applied")
-    return snapshot
+    deliveries = updates_df.select(F.col("delivered_at").alias("version_at"), "id", *updates.TALK_FIELDS)
+    return store.write(updates.merge_versions(rows.unionByName(deliveries)))
 
 
 def upsert_catalog_updates(spark: SparkSession, root: str) -> DataFrame:

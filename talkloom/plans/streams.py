@@ -8,7 +8,7 @@ checkpoint: nothing is lost and nothing is counted twice.
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from ..sources.documents import path_exists
 from ..sources.tables import Tables
 from ..streaming import requests as srq
 from ..streaming import views as sv
-from ..streaming.sinks import append_to_files, file_stream, read_keyed, upsert_by_batch
+from ..streaming.sinks import append_new_events, append_to_files, file_stream, read_keyed, upsert_by_batch
 from .catalog import catalog_from_tables
 
 
@@ -38,43 +38,34 @@ def run_dedup_views(spark: SparkSession, folder: str, pattern: str, schema: Stru
                     target: str, checkpoint: str) -> DataFrame:
     """Stream the log into a table holding each event once."""
     stream = _log_stream(spark, folder, pattern, schema)
-    _run(append_to_files(sv.dedup_views(stream), target, checkpoint))
-    return spark.read.schema(schema).parquet(target)
+    _run(append_new_events(stream, target, checkpoint))
+    return spark.read.parquet(target).select(*schema.names)
 
 
 def run_late_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                    target: str, checkpoint: str) -> DataFrame:
     """Stream the log into a table of views that arrived more than 48 hours late."""
     stream = _log_stream(spark, folder, pattern, schema)
-    _run(append_to_files(sv.late_views(stream), target, checkpoint))
-    return spark.read.parquet(target)
-
-
-def _final_watermark(query) -> dt.datetime:
-    """The event-time watermark the query reached (epoch when it saw no data)."""
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
-    marks = [m for m in marks if m]
-    if not marks:
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return max(dt.datetime.fromisoformat(m.replace("Z", "+00:00")) for m in marks)
+    late = sv.late_views(stream)
+    _run(append_new_events(late, target, checkpoint))
+    return spark.read.parquet(target).select(*late.columns)
 
 
-def _closed_and_open(spark: SparkSession, stream_out: DataFrame, batch_out: DataFrame,
+def _closed_and_open(spark: SparkSession, stream_out: DataFrame, log: DataFrame, counted: Callable[[DataFrame], DataFrame],
                      window_end: F.Column, target: str, checkpoint: str) -> DataFrame:
-    """Append closed windows from the stream, then add the windows still open
-    at the final watermark, computed by the same plan over the log as a batch.
+    """Append closed windows from the stream, then add the windows still open,
+    ``counted`` from the log as a batch.
 
-    Windows close in event time: with a finite log the last ones stay open, so
-    they are reported from the batch plan and become final rows of the append
-    table once later data moves the watermark past them.
+    Windows close in order of time, so those after the last one in the table are
+    open; only their part of the log is read again.  They become final rows of the
+    table once later data closes them.
     """
-    query = append_to_files(stream_out, target, checkpoint)
-    _run(query)
-    watermark = _final_watermark(query)
-    open_rows = batch_out.where(window_end > F.lit(watermark).cast("timestamp"))
+    _run(append_to_files(stream_out, target, checkpoint))
     if not path_exists(spark, f"{target}/_spark_metadata"):
-        return open_rows
-    return spark.read.schema(stream_out.schema).parquet(target).unionByName(open_rows)
+        return counted(log)
+    closed = spark.read.schema(stream_out.schema).parquet(target)
+    until = closed.select(F.unix_micros(F.max(window_end))).first()[0]
+    return closed.unionByName(counted(log if until is None else log.where(F.col("viewed_at") >= F.timestamp_micros(F.lit(until)))))
 
 
 def run_daily_talk_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -83,8 +74,8 @@ def run_daily_talk_views(spark: SparkSession, folder: str, pattern: str, schema:
     stream = _log_stream(spark, folder, pattern, schema)
     batch = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
     day_end = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400)
-    return _closed_and_open(spark, sv.daily_talk_views(stream, talks),
-                            sv.daily_talk_views(batch, talks), day_end, target, checkpoint)
+    return _closed_and_open(spark, sv.daily_talk_views(stream, talks), batch,
+                            lambda log: sv.daily_talk_views(log, talks), day_end, target, checkpoint)
 
 
 def run_hourly_tag_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -93,8 +84,8 @@ def run_hourly_tag_views(spark: SparkSession, folder: str, pattern: str, schema:
     stream = _log_stream(spark, folder, pattern, schema)
     batch = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
     hour_end = F.timestamp_seconds(F.unix_seconds("hour_start") + 3600)
-    return _closed_and_open(spark, sv.hourly_tag_views(stream, talks, tags),
-                            sv.hourly_tag_views(batch, talks, tags), hour_end, target, checkpoint)
+    return _closed_and_open(spark, sv.hourly_tag_views(stream, talks, tags), batch,
+                            lambda log: sv.hourly_tag_views(log, talks, tags), hour_end, target, checkpoint)
 
 
 def run_user_tag_counts(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -119,6 +110,13 @@ def _fresh(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+def _files(t: Tables, name: str) -> str:
+    """A table as a stream source, be it one file or a folder of files.  Spark streams
+    a single file only if its path is written as a pattern."""
+    path = t.path(name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _log_schema(t: Tables) -> StructType:
     return t.watch_history.schema
 
@@ -126,40 +124,42 @@ def _log_schema(t: Tables) -> StructType:
 def stream_dedup_views(spark: SparkSession, root: str) -> DataFrame:
     """The viewing log streamed into a table holding each view once."""
     t = Tables(spark, root)
-    return run_dedup_views(spark, root, "watch_history.parquet", _log_schema(t),
+    return run_dedup_views(spark, _files(t, "watch_history"), "*.parquet", _log_schema(t),
                            *_fresh(spark, "views"))
 
 
 def stream_late_views(spark: SparkSession, root: str) -> DataFrame:
     """Views arriving too late for the windowed counts, set aside from the stream."""
     t = Tables(spark, root)
-    return run_late_views(spark, root, "watch_history.parquet", _log_schema(t),
+    return run_late_views(spark, _files(t, "watch_history"), "*.parquet", _log_schema(t),
                           *_fresh(spark, "late_views"))
 
 
 def stream_daily_talk_views(spark: SparkSession, root: str) -> DataFrame:
     """Daily talk view counts from the streamed log."""
     t = Tables(spark, root)
-    return run_daily_talk_views(spark, root, "watch_history.parquet", _log_schema(t), t.talks,
+    return run_daily_talk_views(spark, _files(t, "watch_history"), "*.parquet", _log_schema(t), t.talks,
                                 *_fresh(spark, "daily_views"))
 
 
 def stream_hourly_tag_views(spark: SparkSession, root: str) -> DataFrame:
     """Hourly tag viewing volume from the streamed log."""
     t = Tables(spark, root)
-    return run_hourly_tag_views(spark, root, "watch_history.parquet", _log_schema(t), t.talks,
+    return run_hourly_tag_views(spark, _files(t, "watch_history"), "*.parquet", _log_schema(t), t.talks,
                                 t.talk_tags, *_fresh(spark, "hourly_tags"))
 
 
 def stream_user_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-user tag counts kept current from the streamed log."""
     t = Tables(spark, root)
-    return run_user_tag_counts(spark, root, "watch_history.parquet", _log_schema(t), t.talks,
+    return run_user_tag_counts(spark, _files(t, "watch_history"), "*.parquet", _log_schema(t), t.talks,
                                t.talk_tags, *_fresh(spark, "user_tags"))
 
 
 def stream_related_talk_replies(spark: SparkSession, root: str) -> DataFrame:
     """Related-talks requests answered as they stream in."""
     t = Tables(spark, root)
-    return run_related_talk_replies(spark, root, "api_requests.parquet", t.api_requests.schema,
-                                    catalog_from_tables(t), *_fresh(spark, "talk_replies"))
+    catalog = fresh_path(spark, "catalog")
+    catalog_from_tables(t).write.parquet(catalog)
+    return run_related_talk_replies(spark, _files(t, "api_requests"), "*.parquet", t.api_requests.schema,
+                                    spark.read.parquet(catalog), *_fresh(spark, "talk_replies"))

@@ -13,6 +13,7 @@ from ..sources.documents import path_exists
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
+DAY_COLUMN = "arrival_day"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
@@ -36,6 +37,30 @@ def append_to_files(df: DataFrame, target: str, checkpoint: str,
     return writer.start(target)
 
 
+def append_new_events(df: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append each event once to a table partitioned by arrival day.
+
+    Copies of an event arrive with the same ``received_at``, so a batch is compared
+    with the table's days that it touches and with nothing else.  A batch repeated
+    after a stop finds what it had already written there.
+    """
+    day = F.to_date("received_at")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["event_id"]).withColumn(DAY_COLUMN, day)
+        if path_exists(batch.sparkSession, target):
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            seen = batch.sparkSession.read.schema(new.schema).parquet(target).where(F.col(DAY_COLUMN).isin(days))
+            new = new.join(seen.select("event_id"), "event_id", "left_anti")
+        # Few files a day, and large days in several.
+        new.hint("rebalance", DAY_COLUMN).write.mode("append").partitionBy(DAY_COLUMN).parquet(target)
+
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def upsert_by_batch(df: DataFrame, target: str, checkpoint: str, output_mode: str = "update",
                     available_now: bool = True) -> StreamingQuery:
     """Write the rows each micro-batch changed to ``target/batch_id=<id>/``.

@@ -1,12 +1,12 @@
 """Streaming jobs over the viewing log.
 
-The log arrives in ``received_at`` order.  Redelivered copies of an event are
-identical, so deduplication keys on ``event_id`` with a watermark on the
-event's arrival time and keeps state only for a bounded window.  Windowed
-counts use a watermark of 48 hours on ``viewed_at``: a view counts when it
-arrives at most 48 hours after it happened, and a day (or hour) is final once
-the watermark has passed its end.  Views arriving later are routed to the late
-view table instead.
+Redelivered copies of an event are identical.  Files of the log can come in any
+order, so copies are recognised however far apart they arrive: the view tables
+are checked for the arrival days of each batch, and running counts remember the
+event ids.  Windowed counts use a watermark of 48 hours on ``viewed_at``: a view
+counts when it arrives at most 48 hours after it happened, and a day (or hour)
+is final once the watermark has passed its end.  Views arriving later are routed
+to the late view table instead.
 """
 
 from __future__ import annotations
@@ -19,15 +19,6 @@ from ..operators.history import tag_multiplicity, talk_urls
 
 LATENESS = "48 hours"
 LATENESS_MICROS = 48 * 3600 * 1_000_000
-# The log arrives in arrival order; a short delay on arrival time is enough to
-# recognise redelivered copies.
-ARRIVAL_DELAY = "1 hour"
-
-
-def dedup_views(views: DataFrame) -> DataFrame:
-    """Each event_id once (copies are equal in every column)."""
-    return views.withWatermark("received_at", ARRIVAL_DELAY).dropDuplicatesWithinWatermark(
-        ["event_id"])
 
 
 def _delay_micros() -> F.Column:
@@ -40,9 +31,8 @@ def _is_late() -> F.Column:
 
 
 def late_views(views: DataFrame) -> DataFrame:
-    """Distinct events arriving more than 48 hours after the view, with the delay."""
-    late = dedup_views(views.where(_is_late()))
-    return late.select("event_id", "user_id", "url", "viewed_at", "received_at",
+    """Events arriving more than 48 hours after the view, with the delay."""
+    return views.where(_is_late()).select("event_id", "user_id", "url", "viewed_at", "received_at",
                        F.floor(_delay_micros() / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
 
 
@@ -71,16 +61,16 @@ def hourly_tag_views(views: DataFrame, talks: DataFrame, tags: DataFrame) -> Dat
     counted = _counted_views(views, talks)
     tag_rows = tag_multiplicity(tags)
     pairs = counted.join(tag_rows, "video_id", "inner")
-    out = pairs.groupBy(F.window("viewed_at", "1 hour").alias("w"), "tag").agg(
-        F.sum("mult").alias("views"), F.collect_set("user_id").alias("_users"))
+    per_viewer = pairs.groupBy(F.window("viewed_at", "1 hour").alias("w"), "tag", "user_id").agg(F.sum("mult").alias("_views"))
+    out = per_viewer.groupBy("w", "tag").agg(F.sum("_views").alias("views"), F.count("user_id").alias("viewers"))
     return out.select(utc_hour_start(F.col("w.start")).alias("hour_start"), "tag",
                       F.col("views").cast("long").alias("views"),
-                      F.size("_users").cast("long").alias("viewers"))
+                      "viewers")
 
 
 def user_tag_counts(views: DataFrame, talks: DataFrame, tags: DataFrame) -> DataFrame:
     """Running (user_id, tag, tag_count) over all views, however late."""
-    distinct = dedup_views(views.where(F.col("user_id").isNotNull()))
+    distinct = views.where(F.col("user_id").isNotNull()).dropDuplicates(["event_id"])
     resolved = distinct.join(talk_urls(talks), "url", "inner")
     pairs = resolved.join(tag_multiplicity(tags), "video_id", "inner")
     return pairs.groupBy("user_id", "tag").agg(F.sum("mult").cast("long").alias("tag_count"))

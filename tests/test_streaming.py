@@ -104,3 +104,27 @@ def test_late_views_are_set_aside_once(spark, root, log_chunks):
 def test_streamed_talk_replies_equal_batch_replies(spark, root):
     got = streams.stream_related_talk_replies(spark, root)
     assert_same_rows(spark_rows(got), spark_rows(requests.answer_related_talk_requests(spark, root)))
+
+
+def test_older_part_of_the_log_may_arrive_second(spark, root, log_chunks):
+    schema, parts = log_chunks
+    got = _run_in_two_steps(spark, (schema, parts[::-1]), lambda *a: streams.run_dedup_views(spark, *a))
+    assert got.count() == Tables(spark, root).watch_history.select("event_id").distinct().count()
+
+
+def test_run_without_new_data_changes_nothing(spark, root, log_chunks):
+    schema, parts = log_chunks
+    folder, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    _feed(folder, parts, 4)
+    run = lambda: spark_rows(streams.run_daily_talk_views(
+        spark, folder, "part-*.parquet", schema, Tables(spark, root).talks, f"{out}/table", f"{out}/checkpoint"))
+    first = run()
+    assert_same_rows(run(), first)
+
+
+def test_folder_of_files_streams_like_one_file(spark, root, log_chunks):
+    schema, parts = log_chunks
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.mkdir(f"{folder}/watch_history.parquet")
+    _feed(f"{folder}/watch_history.parquet", parts, 4)
+    assert_same_rows(spark_rows(streams.stream_late_views(spark, folder)), spark_rows(streams.stream_late_views(spark, root)))
