@@ -3,7 +3,8 @@
 Chat logs often hold a conversation again after every turn.  A running hash over
 the turns stands for each beginning of a conversation.  One whose whole hash is a
 beginning of a longer conversation is a snapshot and goes; of equal conversations
-the one with the least id stays.  What is left is rendered as text.
+the one with the least id stays.  All this works on hashes of turns; texts are
+shuffled once, to render what is left.
 """
 
 from __future__ import annotations
@@ -13,47 +14,50 @@ from pyspark.sql import functions as F
 
 from .texts import stored
 
-#: Turns in a block.  Longer conversations are numbered, hashed and rendered in
-#: several blocks, so no task needs a whole one.
+#: Turn numbers in a block.  Longer conversations are numbered, hashed and rendered
+#: in several blocks, so no task needs a whole one.
 BLOCK = 1000
 
 
-def numbered_turns(turns: DataFrame) -> DataFrame:
-    """Add place (from 1), count (turns in the conversation) and beginning (hash of
-    all turns up to this one)."""
-    part = Window.partitionBy("conv_id", "range")
-    inside = part.orderBy("turn", "role", "text")
-    before = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranged = turns.withColumn("range", F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(2**62))))
-    sizes = ranged.groupBy("conv_id", "range").count()
-    ahead = sizes.select("conv_id", "range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"),
-                         F.sum("count").over(Window.partitionBy("conv_id")).alias("count"))
-    placed = ranged.withColumn("place", F.row_number().over(inside)).join(ahead, ["conv_id", "range"]).withColumn(
-        "place", F.col("place") + F.col("ahead"))
-    own = F.xxhash64("place", F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0")))
-    placed = stored(placed.withColumn("own", own), "turns")
-    totals = placed.groupBy("conv_id", "range").agg(F.bit_xor("own").alias("total")).select(
-        "conv_id", "range", F.coalesce(F.bit_xor("total").over(before), F.lit(0)).alias("earlier"))
-    running = F.bit_xor("own").over(part.orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
-    return placed.withColumn("here", running).join(totals, ["conv_id", "range"]).select(
-        "conv_id", "place", "count", "role", "text", F.col("here").bitwiseXOR(F.col("earlier")).alias("beginning"))
+def beginnings(turns: DataFrame) -> DataFrame:
+    """(conv_id, block, place, count, beginning) for distinct rows of (conv_id, block,
+    turn, role, own): the place of the turn from 1, the number of turns in the
+    conversation, and a hash of all its turns up to this one."""
+    inside = Window.partitionBy("conv_id", "block")
+    before = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = turns.groupBy("conv_id", "block").count().select(
+        "conv_id", "block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"),
+        F.sum("count").over(Window.partitionBy("conv_id")).alias("count"))
+    placed = turns.withColumn("place", F.row_number().over(inside.orderBy("turn", "role", "own"))).join(ahead, ["conv_id", "block"])
+    placed = placed.withColumn("place", F.col("place") + F.col("ahead"))
+    placed = stored(placed.select("conv_id", "block", "place", "count", F.xxhash64("place", "own").alias("own")), "turns")
+    totals = placed.groupBy("conv_id", "block").agg(F.bit_xor("own").alias("total")).select(
+        "conv_id", "block", F.coalesce(F.bit_xor("total").over(before), F.lit(0)).alias("earlier"))
+    running = F.bit_xor("own").over(inside.orderBy("place").rowsBetween(Window.unboundedPreceding, 0))
+    return placed.withColumn("here", running).join(totals, ["conv_id", "block"]).select(
+        "conv_id", "block", "place", "count", F.col("here").bitwiseXOR(F.col("earlier")).alias("beginning"))
 
 
 def whole_chats(conversations: DataFrame) -> DataFrame:
     """(conv_id, part, n_turns, text): the conversations that no longer one contains,
     each turn as ``<|role|>``, its text and ``<|end|>``.
 
-    Turns follow in the order of turn, then role, then text, NULLs first; rows that
-    repeat exactly count once.  A NULL role is written as unknown, a NULL text as
-    empty.  Conversations of over 1,000 turns come in numbered parts.  Rows without
-    conv_id are left out."""
-    turns = conversations.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL").distinct()
-    numbered = stored(numbered_turns(turns), "beginnings")
-    whole = numbered.where("place = count").select("conv_id", "place", "beginning")
-    starts = numbered.where("place < count").select("place", "beginning").distinct()
-    kept = whole.join(starts, ["place", "beginning"], "left_anti").groupBy("place", "beginning").agg(F.min("conv_id").alias("conv_id"))
+    Turns follow in the order of turn, then role, then a hash of the text, NULLs
+    first; rows that repeat exactly count once.  A NULL role is written as unknown, a
+    NULL text as empty.  Conversations whose turn numbers span several thousands come
+    in parts, one for each thousand, numbered from 0.  Rows without conv_id are left
+    out."""
+    block = F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(2**62)))
+    own = F.xxhash64(F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0")))
+    turns = conversations.where(conversations["conv_id"].isNotNull()).select(
+        "conv_id", block.alias("block"), "turn", "role", own.alias("own"), "text")
+    hashed = stored(beginnings(turns.drop("text").distinct()), "beginnings")
+    whole = hashed.where("place = count").groupBy("place", "beginning").agg(F.min("conv_id").alias("conv_id"))
+    starts = hashed.where("place < count").select("place", "beginning").distinct()
+    kept = whole.join(starts, ["place", "beginning"], "left_anti").select("conv_id")
+    parts = hashed.select("conv_id", "block").distinct().join(kept, "conv_id", "left_semi").withColumn(
+        "part", F.row_number().over(Window.partitionBy("conv_id").orderBy("block")) - 1)
     turn = lambda t: F.concat(F.lit("<|"), F.coalesce(t["role"], F.lit("unknown")), F.lit("|>\n"), F.coalesce(t["text"], F.lit("")), F.lit("<|end|>\n"))
-    return numbered.join(kept.select("conv_id"), "conv_id", "left_semi").groupBy(
-        "conv_id", F.floor((F.col("place") - 1) / BLOCK).alias("part")).agg(
-        F.count(F.lit(1)).alias("n_turns"), F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns")).select(
-        "conv_id", "part", "n_turns", F.array_join(F.transform("turns", turn), "").alias("text"))
+    return turns.join(parts, ["conv_id", "block"]).groupBy("conv_id", "block", "part").agg(
+        F.sort_array(F.collect_set(F.struct("turn", "role", "own", "text"))).alias("turns")).select(
+        "conv_id", "part", F.size("turns").cast("long").alias("n_turns"), F.array_join(F.transform("turns", turn), "").alias("text"))
