@@ -14,9 +14,12 @@ from .personal_data import span_text
 from .texts import read
 
 
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
 def _span_columns(kinds: tuple[str, ...]) -> list[Column]:
-    counts = [F.size(F.filter("spans", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in kinds]
-    return ["doc_id", *counts, F.sha2(span_text(F.col("spans"), kinds), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans")]
+    return ["doc_id", *map(_count_of, kinds), F.sha2(span_text(F.col("spans"), kinds), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans")]
 
 
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
