@@ -1,10 +1,12 @@
 """Run one job from the command line and store its result.
 
     python -m talkloom <job> <data_root> <output> [--format parquet|json|csv]
+    python -m talkloom --catalog-from-csv <folder of CSV extracts> <collection>
     python -m talkloom --list
 
 ``data_root`` is the folder holding one ``<table>.parquet`` per input table.
-The session's ``spark.checkpoint.dir`` must name a shared folder.
+The second form reads ``<extract>.csv`` files and upserts the catalog into a standing
+collection, which it makes if need be.  The session's ``spark.checkpoint.dir`` must name a shared folder.
 """
 
 from __future__ import annotations
@@ -36,7 +38,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--catalog-from-csv", nargs=2, metavar=("FOLDER", "COLLECTION"))
     args = parser.parse_args(argv)
+    if args.catalog_from_csv:
+        folder, target = args.catalog_from_csv
+        spark = build_session()
+        extracts = catalog.read_csv_extracts(spark, {name: f"{folder}/{name}.csv" for name in catalog.EXTRACTS})
+        print(catalog.catalog_job(spark, extracts, target))
+        return 0
     table = jobs()
     if args.list or not args.job:
         print("\n".join(sorted(table)))

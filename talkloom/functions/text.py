@@ -52,6 +52,16 @@ def trim_unicode_space(text) -> Column:
     return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
 
 
+def cleaned_url(url) -> Column:
+    """An address without what share links and mobile pages change: surrounding
+    space, query, fragment, final slashes, case of scheme and host, and a host
+    beginning with ``m.`` instead of ``www.``.  NULL without ``://``."""
+    bare = F.regexp_replace(F.regexp_replace(trim_unicode_space(url), r"(?s)[?#].*", ""), r"/+\z", "")
+    site = r"(?s)^.*?://[^/]*"
+    host = F.regexp_replace(F.lower(F.regexp_extract(bare, site, 0)), r"(?s)^(.*?://)m\.", "$1www.")
+    return F.when(bare.contains("://"), F.concat(host, F.regexp_replace(bare, site, "")))
+
+
 def utc_date(ts) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

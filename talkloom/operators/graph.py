@@ -98,7 +98,8 @@ def pagerank(talks: DataFrame, related: DataFrame, damping: float = 0.85,
     needs no global sum per round, so each round is one join and one
     aggregation on the previous round, ``rounds_per_check`` rounds are chained
     lazily, and only then the vector is checkpointed and the L1 change checked.
-    Iteration stops when that change per round falls below ``tol``.
+    Iteration stops when that change per round falls below ``tol``; RuntimeError is
+    raised if ``max_iter`` rounds are not enough.
     """
     spark = talks.sparkSession
     ensure_checkpoint_dir(spark)
@@ -125,6 +126,8 @@ def pagerank(talks: DataFrame, related: DataFrame, damping: float = 0.85,
                  .agg(F.sum(F.abs(F.col("x") - F.col("_p")))).first()[0])
         if delta / rounds_per_check < tol:
             break
+    else:
+        raise RuntimeError(f"ranks not settled after {max_iter} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("id", (F.col("x") / F.lit(total)).alias("rank"))
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import utc_month
+from ..functions.text import cleaned_url, utc_month
 from .ranking import row_number_by, top_n_per_group, with_next_row
 
 VIEW_COLUMNS = ("event_id", "user_id", "url", "viewed_at", "received_at")
@@ -34,6 +34,14 @@ def talk_urls(talks: DataFrame) -> DataFrame:
         "url", F.col("id").alias("video_id")).distinct()
 
 
+def matched_views(history: DataFrame, talks: DataFrame) -> DataFrame:
+    """(event_id, user_id, video_id, viewed_at) for each delivered row and talk its
+    URL matches exactly; redelivered views are still there."""
+    views = history.select("event_id", "user_id", "url", "viewed_at")
+    return views.join(talk_urls(talks), "url", "inner").select(
+        "event_id", "user_id", "video_id", "viewed_at")
+
+
 def resolve_views(history: DataFrame, talks: DataFrame) -> DataFrame:
     """(event_id, user_id, video_id, viewed_at): one row per view and talk its
     URL matches exactly; unresolved views drop out.
@@ -43,10 +51,18 @@ def resolve_views(history: DataFrame, talks: DataFrame) -> DataFrame:
     afterwards on the compact (event, user, talk, time) rows, so the one
     shuffle of the log carries ids instead of URL strings.
     """
-    views = history.select("event_id", "user_id", "url", "viewed_at")
-    resolved = views.join(talk_urls(talks), "url", "inner").select(
-        "event_id", "user_id", "video_id", "viewed_at")
-    return resolved.distinct()
+    return matched_views(history, talks).distinct()
+
+
+def recover_views(history: DataFrame, talks: DataFrame) -> DataFrame:
+    """(event_id, user_id, url, video_id, viewed_at) for each view whose URL matches
+    no talk as it is: one row per talk with the same cleaned URL, or one with a
+    NULL video_id.  Views without URL are left out."""
+    missed = history.where(F.col("url").isNotNull()).select("event_id", "user_id", "url", "viewed_at").join(
+        talk_urls(talks).select("url"), "url", "left_anti")
+    cleaned = talk_urls(talks).select(cleaned_url("url").alias("_clean"), "video_id").distinct()
+    return missed.withColumn("_clean", cleaned_url("url")).join(cleaned, "_clean", "left").select(
+        "event_id", "user_id", "url", "video_id", "viewed_at").distinct()
 
 
 def unknown_views(history: DataFrame, talks: DataFrame) -> DataFrame:
@@ -76,29 +92,32 @@ def viewers_per_talk(resolved: DataFrame) -> DataFrame:
         F.sum("_v").cast("long").alias("views"), F.count("user_id").alias("viewers"))
 
 
-def approx_viewers_per_talk(resolved: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct signed-in viewers per talk."""
-    return resolved.groupBy(F.col("video_id").alias("id")).agg(
+def approx_viewers_per_talk(matched: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct signed-in viewers per talk.  Repeated rows
+    do not change it, so the log needs no deduplication."""
+    return matched.groupBy(F.col("video_id").alias("id")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("est_viewers"))
 
 
-def user_summary(history: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Per signed-in user: views, resolved views, distinct talks, first/last view."""
-    views = distinct_views(history, ("event_id", "user_id", "viewed_at")).where(
-        F.col("user_id").isNotNull())
-    base = views.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("views"),
-        F.min("viewed_at").alias("first_view"), F.max("viewed_at").alias("last_view"))
-    signed = resolved.where(F.col("user_id").isNotNull())
-    per_talk = signed.groupBy("user_id", "video_id").agg(F.count(F.lit(1)).alias("_n"))
-    talks_seen = per_talk.groupBy("user_id").agg(F.count(F.lit(1)).alias("distinct_talks"))
-    per_event = signed.select("user_id", "event_id").distinct()
-    resolved_views = per_event.groupBy("user_id").agg(F.count(F.lit(1)).alias("resolved_views"))
-    out = base.join(resolved_views, "user_id", "left").join(talks_seen, "user_id", "left")
-    return out.select("user_id", "views",
-                      F.coalesce("resolved_views", F.lit(0)).cast("long").alias("resolved_views"),
-                      F.coalesce("distinct_talks", F.lit(0)).cast("long").alias("distinct_talks"),
-                      "first_view", "last_view")
+def user_summary(history: DataFrame, talks: DataFrame) -> DataFrame:
+    """Per signed-in user: views, resolved views, distinct talks, first/last view.
+
+    One pass over the log: each view takes the ids of its URL along, and counts per
+    (user, ids) and then per (user, talk) keep a very active user in many tasks."""
+    ids = talk_urls(talks).groupBy("url").agg(F.array_sort(F.collect_list("video_id")).alias("ids"))
+    views = history.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "url", "viewed_at").join(
+        ids, "url", "left").select("event_id", "user_id", "viewed_at", "ids").distinct()
+    per_ids = views.groupBy("user_id", "ids").agg(
+        F.count(F.lit(1)).alias("n"), F.min("viewed_at").alias("first"), F.max("viewed_at").alias("last"))
+    # A view counts with the first of its talks, or with none.
+    per_talk = per_ids.select("user_id", "n", "first", "last", F.posexplode_outer("ids").alias("pos", "video_id")).groupBy(
+        "user_id", "video_id").agg(
+        F.sum(F.when(F.coalesce("pos", F.lit(0)) == 0, F.col("n")).otherwise(0)).alias("n"),
+        F.min("first").alias("first"), F.max("last").alias("last"))
+    return per_talk.groupBy("user_id").agg(
+        F.sum("n").alias("views"),
+        F.sum(F.when(F.col("video_id").isNotNull(), F.col("n")).otherwise(0)).alias("resolved_views"),
+        F.count("video_id").alias("distinct_talks"), F.min("first").alias("first_view"), F.max("last").alias("last_view"))
 
 
 def tag_multiplicity(tags: DataFrame) -> DataFrame:
@@ -206,7 +225,8 @@ def tag_popularity(resolved: DataFrame, tags: DataFrame) -> DataFrame:
 
 def heavy_tags_by_views(resolved: DataFrame, tags: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Tags whose share of all (view, tag row) pairs reaches ``min_share``."""
-    per_tag = tag_view_pairs(resolved, tags).groupBy("tag").agg(F.sum("pairs").alias("views"))
+    per_tag = views_per_talk(resolved).withColumnRenamed("id", "video_id").join(tag_multiplicity(tags), "video_id").groupBy(
+        "tag").agg(F.sum(F.col("views") * F.col("mult")).alias("views"))
     total = per_tag.agg(F.sum("views")).scalar()
     return per_tag.where(F.col("views") >= total * F.lit(min_share)).select(
         "tag", F.col("views").cast("double").alias("est_views"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import browse, catalog as cat, updates
 from ..session import fresh_path
 from ..sources.csv import csv_scan_quoted
-from ..sources.documents import Collection
+from ..sources.documents import Collection, document_sink
 from ..sources.tables import Tables
 
 EXTRACTS = ("talks", "talk_details", "talk_images", "talk_related", "talk_tags")
@@ -31,13 +31,15 @@ def read_csv_extracts(spark: SparkSession, paths: dict[str, str]) -> dict[str, D
 
 
 def catalog_job(spark: SparkSession, extracts: dict[str, DataFrame], target: str) -> dict:
-    """Audit the talk keys, build the catalog and upsert it into the collection
-    at ``target`` (documents with the same ``_id`` are replaced, others kept)."""
-    audit = cat.key_audit(extracts["talks"]).first().asDict()
+    """Build the catalog and upsert it into the collection at ``target`` (documents
+    with the same ``_id`` are replaced, others kept).  The audit of the talk keys is
+    stored beside the snapshot, below ``key_audit``."""
     docs = cat.talk_catalog(extracts["talks"], extracts["talk_details"], extracts["talk_images"],
                             extracts["talk_related"], extracts["talk_tags"])
     snapshot = Collection(spark, target).upsert(docs, "_id")
-    return {"audit": audit, "snapshot": snapshot}
+    beside = f"{target.rstrip('/')}/key_audit/{snapshot.rsplit('/', 1)[1]}"
+    document_sink(cat.key_audit(extracts["talks"]), beside)
+    return {"audit": spark.read.parquet(beside).first().asDict(), "snapshot": snapshot}
 
 
 def build_talk_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -98,13 +98,25 @@ def distinct_viewers_per_talk(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_viewers_per_talk(spark: SparkSession, root: str) -> DataFrame:
     """HyperLogLog estimate of distinct signed-in viewers per talk."""
-    return hs.approx_viewers_per_talk(_resolved(Tables(spark, root)))
+    t = Tables(spark, root)
+    return hs.approx_viewers_per_talk(hs.matched_views(t.watch_history, t.talks))
 
 
 def user_watch_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per user: views, resolved views, distinct talks, first and last view."""
     t = Tables(spark, root)
-    return hs.user_summary(t.watch_history, _resolved(t))
+    return hs.user_summary(t.watch_history, t.talks)
+
+
+def recover_unmatched_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views that miss their talk only by the spelling of the URL, such as share links.
+
+    All cleaned views are stored; those that still match no talk stay there with a
+    NULL video_id, to be looked at later."""
+    t = Tables(spark, root)
+    path = fresh_path(spark, "cleaned_views")
+    hs.recover_views(t.watch_history, t.talks).write.parquet(path)
+    return spark.read.parquet(path).where(F.col("video_id").isNotNull())
 
 
 def user_tag_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -294,3 +306,21 @@ SELECT month, tag, pairs, pairs / sum(pairs) OVER (PARTITION BY month) AS share,
        pairs - lag(pairs) OVER (PARTITION BY tag ORDER BY month) AS change
 FROM c
 """
+
+
+def _bare_url(url: str) -> str:
+    return f"regexp_replace(regexp_replace(regexp_replace({url}, '^\\s+|\\s+$', '', 'g'), '[?#].*', '', 's'), '/+$', '')"
+
+
+def _cleaned_url(bare: str) -> str:
+    return (f"CASE WHEN contains({bare}, '://') THEN regexp_replace(lower(regexp_extract({bare}, '^.*?://[^/]*')), '://m\\.', '://www.')"
+            f" || regexp_replace({bare}, '^.*?://[^/]*', '') END")
+
+
+RECOVERED_VIEWS_SQL = f"""
+WITH u AS (SELECT DISTINCT event_id, user_id, url, viewed_at, {_bare_url('url')} AS bare FROM watch_history
+           WHERE url IS NOT NULL AND url NOT IN (SELECT url FROM talks WHERE id IS NOT NULL AND url IS NOT NULL)),
+     t AS (SELECT DISTINCT id, {_bare_url('url')} AS bare FROM talks WHERE id IS NOT NULL),
+     c AS (SELECT DISTINCT id, {_cleaned_url('bare')} AS clean FROM t)
+SELECT u.event_id, u.user_id, u.url, c.id AS video_id, u.viewed_at FROM u JOIN c ON c.clean = {_cleaned_url('u.bare')}
+"""

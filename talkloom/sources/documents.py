@@ -36,12 +36,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def document_sink(df: DataFrame, target: str, fmt: str = "parquet", mode: str = "errorifexists",
-                  sort_within: list[str] | None = None) -> None:
+                  sort_within: list[str] | None = None, options: dict[str, str] | None = None) -> None:
     """Write one document per row.  ``fmt`` is any Spark writer format
-    (``parquet`` for stored collections, ``json`` for JSON Lines export)."""
+    (``parquet`` for stored collections, ``json`` for JSON Lines export) and
+    ``options`` are its options, such as those of a database connector."""
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
-    df.write.format(fmt).mode(mode).save(target)
+    df.write.format(fmt).options(**(options or {})).mode(mode).save(target)
 
 
 def keyed_upsert(existing: DataFrame, incoming: DataFrame, key: str = "_id") -> DataFrame:
@@ -105,15 +106,16 @@ CORRUPT_COLUMN = "_corrupt_record"
 
 
 def collection_scan(spark: SparkSession, source: str, schema: StructType, fmt: str = "json",
-                    required: tuple[str, ...] = ("_id",)) -> tuple[DataFrame, DataFrame]:
-    """Read stored documents through a declared schema.
+                    required: tuple[str, ...] = ("_id",),
+                    options: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read stored documents through a declared schema; ``options`` go to the reader.
 
     Returns ``(documents, rejected)``.  A line that is not JSON, does not fit
     the schema or lacks a required field lands in ``rejected`` with its raw
     text; nothing fails the job and nothing is dropped silently.
     """
     read_schema = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType())])
-    raw = (spark.read.format(fmt).schema(read_schema)
+    raw = (spark.read.format(fmt).schema(read_schema).options(**(options or {}))
            .option("mode", "PERMISSIVE")
            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .load(source))
