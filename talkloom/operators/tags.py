@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import trim_unicode_space
-from .ranking import row_number_by
+from ..functions.text import trim_unicode_space, word_tokens
+from .books import qualifying_books, token_postings
+from .ranking import row_number_by, top_n_per_group
 
 
 def tag_frequency(tags: DataFrame) -> DataFrame:
@@ -124,3 +125,27 @@ def frequent_pair_candidates(tags: DataFrame, min_share: float) -> DataFrame:
     pairs = cut.select(F.explode(_pairs_of(F.col("tag_set"))).alias("p"))
     counted = pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("talks"))
     return counted.where(F.col("talks") >= threshold)
+
+
+def suggest_tags(talks: DataFrame, details: DataFrame, related: DataFrame, tags: DataFrame, k: int = 5) -> DataFrame:
+    """(id, rank, tag, score): up to ``k`` tags for each talk without any.
+
+    Tags are compared in lower case without outer spaces.  One speaks for a talk if
+    all of its words stand in the title or description, or if talks linked with it
+    (in either direction) have the tag; each source gives up to one point."""
+    used = tags.where(F.col("id").isNotNull()).select("id", F.lower(F.trim("tag")).alias("tag")).where("tag <> ''").distinct()
+    untagged = talks.where(F.col("id").isNotNull()).select("id").distinct().join(used.select("id"), "id", "left_anti")
+    texts = talks.select(F.col("id").alias("book_id"), "title", F.lit(None).cast("string").alias("description")).unionByName(
+        details.select(F.col("id").alias("book_id"), F.lit(None).cast("string").alias("title"), "description"))
+    words = token_postings(texts.join(untagged.withColumnRenamed("id", "book_id"), "book_id", "left_semi"))
+    said = qualifying_books(used.select("tag").distinct(), words).select(
+        F.col("book_id").alias("id"), "tag", (F.col("score") / (3 * F.size(word_tokens("tag")))).alias("points"))
+    links = related.where(F.col("id") != F.col("related_id")).select("id", "related_id")
+    links = links.unionByName(links.select(F.col("related_id").alias("id"), F.col("id").alias("related_id"))).distinct().join(
+        untagged, "id", "left_semi")
+    tagged = links.join(used.select(F.col("id").alias("related_id")).distinct(), "related_id", "left_semi")
+    voices = tagged.groupBy("id").agg(F.count(F.lit(1)).alias("voices"))
+    votes = tagged.join(used.withColumnRenamed("id", "related_id"), "related_id").groupBy("id", "tag").agg(F.count(F.lit(1)).alias("votes"))
+    linked = votes.join(voices, "id").select("id", "tag", (F.col("votes") / F.col("voices")).alias("points"))
+    scored = said.unionByName(linked).groupBy("id", "tag").agg(F.sum("points").alias("score"))
+    return top_n_per_group(scored, ["id"], [F.col("score").desc(), F.col("tag").asc()], k).select("id", "rank", "tag", "score")

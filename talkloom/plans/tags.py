@@ -49,6 +49,12 @@ FROM v WHERE norm_tag <> '' GROUP BY norm_tag HAVING count(*) >= 2
 """
 
 
+def suggest_tags_for_untagged_talks(spark: SparkSession, root: str) -> DataFrame:
+    """Tags for talks that tag browsing and book recommendations miss, from their text and linked talks."""
+    t = Tables(spark, root)
+    return tg.suggest_tags(t.talks, t.talk_details, t.talk_related, t.talk_tags)
+
+
 def rank_tags(spark: SparkSession, root: str) -> DataFrame:
     """Tag frequency ranking, written as the tag frequency collection in rank order."""
     ranked = tg.rank_by_frequency(tg.tag_frequency(Tables(spark, root).talk_tags))

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from talkloom.functions.text import form_encode, snippet
+from talkloom.functions.text import cleaned_url, form_encode, snippet
 from talkloom.operators import browse, catalog as cat, history as hs, ranking, similarity, tags as tg
 from talkloom.operators import requests as rq
 from talkloom.operators import updates
@@ -212,3 +212,19 @@ def test_hot_group_is_spread_over_partitions(spark):
     ranked = ranking.row_number_by(df, ["g"], [F.col("v")], "r", 8)
     hot = ranked.where(F.col("g") == "hot").agg(F.min("r"), F.max("r"), F.count(F.lit(1))).first()
     assert tuple(hot) == (1, 12000, 12000)
+
+
+def test_untagged_talks_get_tags_from_text_and_links(spark):
+    talks = spark.createDataFrame([("1", "Deep sea life"), ("2", None), ("3", "Art"), ("4", "Other"), (None, "sea")], "id string, title string")
+    details = spark.createDataFrame([("1", "The sea and the ocean floor"), ("1", None), ("4", "")], "id string, description string")
+    related = spark.createDataFrame([("1", "3"), ("3", "1"), ("2", "3"), ("5", "2"), ("2", None), ("2", "2")], "id string, related_id string")
+    tags = spark.createDataFrame([("3", " Art"), ("3", "art"), ("5", "Ocean floor"), ("5", "sea"), ("9", "sea life"), ("1", ""), (None, "x")],
+                                 "id string, tag string")
+    got = {(r.id, r["rank"]): (r.tag, round(r.score, 3)) for r in tg.suggest_tags(talks, details, related, tags).collect()}
+    assert got == {("1", 1): ("art", 1.0), ("1", 2): ("sea", 1.0), ("1", 3): ("sea life", 0.833), ("1", 4): ("ocean floor", 0.333),
+                   ("2", 1): ("art", 0.5), ("2", 2): ("ocean floor", 0.5), ("2", 3): ("sea", 0.5)}
+
+
+def test_cleaned_urls(spark):
+    urls = spark.createDataFrame([(" HTTPS://M.Talks.example/A/b//?x=1#y",), ("https://www.talks.example/A/b",), ("talks.example/a",), (None,)], "u string")
+    assert [r[0] for r in urls.select(cleaned_url("u")).collect()] == ["https://www.talks.example/A/b"] * 2 + [None] * 2
