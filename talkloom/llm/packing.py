@@ -27,6 +27,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _PIECE = re.compile(r"[ \n\r\t]*[^ \n\r\t]+|[ \n\r\t]+")
 #: Other white space could stand in a run with these four.
 _RARE_SPACE = re.compile(r"[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: The vocabulary's one special token: where a text names it, it gets its own id.
+MARK, MARK_ID = "<|endoftext|>", 50256
 
 
 class PieceIds(dict):
@@ -50,6 +52,8 @@ class PieceIds(dict):
         return ids
 
     def of(self, text: str) -> bytes:
+        if MARK in text:
+            return np.array([MARK_ID], "<u4").tobytes().join(map(self.of, text.split(MARK)))
         if _RARE_SPACE.search(text):
             return np.array(self.encode(text), "<u4").tobytes()
         return b"".join(map(self.__getitem__, _PIECE.findall(text)))
@@ -77,7 +81,8 @@ def pack(docs: DataFrame, sequence_length: int = 2048, end_id: int = 1, ranks_fi
     unsigned 32-bit), doc_tokens, sequence_id and offset in the sequence.
 
     A NULL or empty text is the end token alone.  Rows that share an id are
-    packed as documents of their own.  An empty table gives no rows.
+    packed as documents of their own.  An empty table gives no rows.  The text
+    ``<|endoftext|>`` becomes the vocabulary's special token, as in its tokenizer.
     ``ranks_file`` is a tiktoken rank file, by default byte_bpe_50k.tiktoken in
     the folder that TOKENIZER_DIR names."""
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
