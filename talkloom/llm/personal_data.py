@@ -22,7 +22,14 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _DIGITS = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9])")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+#: Characters of a bank account number by country, without spaces.
+_IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+(])(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-])[0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9])")
 #: Kinds that depend on context: score without it, and the words that add 0.3.
@@ -48,6 +55,24 @@ def mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in turned)) % 97 == 1
 
 
+def accounts(text: str):
+    """Spans of bank account numbers.  Words of capitals or digits may follow a number,
+    so each word border is tried as its end, the last one first; a country with a
+    fixed length takes only that one."""
+    floor = 0
+    for start in (m.start() for m in _IBAN_START.finditer(text)):
+        end = m.end() if start >= floor and (m := _IBAN.match(text, start)) else -1
+        while end > start:
+            account = text[start:end].replace(" ", "")
+            if len(account) < 15:
+                break
+            if len(account) == _IBAN_LENGTHS.get(account[:2], len(account)) and mod_97(account):
+                floor = end
+                yield start, floor
+                break
+            end = text.rfind(" ", start, end)
+
+
 def emails(text: str):
     """Spans of addresses: from each domain leftwards, so no run is read twice."""
     floor = 0
@@ -71,7 +96,7 @@ def find(text: str) -> list[tuple[int, int, str]]:
                 found.append((*m.span(), "card"))
         if "+" in text:
             found += [(*m.span(), "phone") for m in _PHONE.finditer(text) if 10 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
-        proposed = [(m.span(), "iban") for m in _IBAN.finditer(text) if mod_97(m[0].replace(" ", ""))]
+        proposed = [(span, "iban") for span in accounts(text)]
         if "-" in text:
             proposed += [(m.span(), "ssn") for m in _SSN.finditer(text)]
         proposed += [(m.span(), "local_phone") for m in _LOCAL_PHONE.finditer(text)]
