@@ -11,15 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..session import fresh_path
-from ..sources.documents import path_exists
 from ..sources.tables import Tables
 from ..streaming import requests as srq
 from ..streaming import views as sv
-from ..streaming.sinks import append_new_events, append_to_files, file_stream, read_keyed, upsert_by_batch
+from ..streaming.sinks import append_new_events, append_to_files, file_stream, read_keyed, recount_viewed_days, upsert_by_batch
 from .catalog import catalog_from_tables
 
 
@@ -51,41 +49,27 @@ def run_late_views(spark: SparkSession, folder: str, pattern: str, schema: Struc
     return spark.read.parquet(target).select(*late.columns)
 
 
-def _closed_and_open(spark: SparkSession, stream_out: DataFrame, log: DataFrame, counted: Callable[[DataFrame], DataFrame],
-                     window_end: F.Column, target: str, checkpoint: str) -> DataFrame:
-    """Append closed windows from the stream, then add the windows still open,
-    ``counted`` from the log as a batch.
-
-    Windows close in order of time, so those after the last one in the table are
-    open; only their part of the log is read again.  They become final rows of the
-    table once later data closes them.
-    """
-    _run(append_to_files(stream_out, target, checkpoint))
-    if not path_exists(spark, f"{target}/_spark_metadata"):
-        return counted(log)
-    closed = spark.read.schema(stream_out.schema).parquet(target)
-    until = closed.select(F.unix_micros(F.max(window_end))).first()[0]
-    return closed.unionByName(counted(log if until is None else log.where(F.col("viewed_at") >= F.timestamp_micros(F.lit(until)))))
+def _recounted(spark: SparkSession, stream: DataFrame, counted: Callable[[DataFrame], DataFrame], keys: list[str],
+               target: str, checkpoint: str) -> DataFrame:
+    """The current counts of all on-time views, after the days that new files touch
+    were counted again."""
+    views = sv.on_time_views(stream)
+    _run(recount_viewed_days(views, counted, f"{target}/views", f"{target}/counts", checkpoint))
+    return read_keyed(spark, f"{target}/counts", keys, counted(views).schema)
 
 
 def run_daily_talk_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                          talks: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Stream on-time views into per-day talk counts, appending each day once closed."""
+    """Stream on-time views into per-day talk counts."""
     stream = _log_stream(spark, folder, pattern, schema)
-    batch = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
-    day_end = F.timestamp_seconds((F.unix_date("day").cast("long") + 1) * 86400)
-    return _closed_and_open(spark, sv.daily_talk_views(stream, talks), batch,
-                            lambda log: sv.daily_talk_views(log, talks), day_end, target, checkpoint)
+    return _recounted(spark, stream, lambda views: sv.daily_talk_views(views, talks), ["day", "id"], target, checkpoint)
 
 
 def run_hourly_tag_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                          talks: DataFrame, tags: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Stream on-time views into per-hour tag volumes, appending each hour once closed."""
+    """Stream on-time views into per-hour tag volumes."""
     stream = _log_stream(spark, folder, pattern, schema)
-    batch = spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
-    hour_end = F.timestamp_seconds(F.unix_seconds("hour_start") + 3600)
-    return _closed_and_open(spark, sv.hourly_tag_views(stream, talks, tags), batch,
-                            lambda log: sv.hourly_tag_views(log, talks, tags), hour_end, target, checkpoint)
+    return _recounted(spark, stream, lambda views: sv.hourly_tag_views(views, talks, tags), ["hour_start", "tag"], target, checkpoint)
 
 
 def run_user_tag_counts(spark: SparkSession, folder: str, pattern: str, schema: StructType,

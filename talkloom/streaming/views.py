@@ -2,11 +2,10 @@
 
 Redelivered copies of an event are identical.  Files of the log can come in any
 order, so copies are recognised however far apart they arrive: the view tables
-are checked for the arrival days of each batch, and running counts remember the
-event ids.  Windowed counts use a watermark of 48 hours on ``viewed_at``: a view
-counts when it arrives at most 48 hours after it happened, and a day (or hour)
-is final once the watermark has passed its end.  Views arriving later are routed
-to the late view table instead.
+are checked for the days of each batch, and running counts remember the event
+ids.  In daily and hourly counts, a view counts when it arrives at most 48 hours
+after it happened, whenever its file is read.  Views arriving later are routed to
+the late view table instead.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 from ..functions.text import utc_date, utc_hour_start
 from ..operators.history import tag_multiplicity, talk_urls
 
-LATENESS = "48 hours"
 LATENESS_MICROS = 48 * 3600 * 1_000_000
 
 
@@ -36,36 +34,24 @@ def late_views(views: DataFrame) -> DataFrame:
                        F.floor(_delay_micros() / F.lit(1_000_000)).cast("long").alias("delay_seconds"))
 
 
-def _counted_views(views: DataFrame, talks: DataFrame) -> DataFrame:
-    """Deduplicated, on-time views resolved to talks (watermark on viewed_at
-    for a stream; the same rows from a batch of the log)."""
-    on_time = views.where(~_is_late())
-    if views.isStreaming:
-        distinct = on_time.withWatermark("viewed_at", LATENESS).dropDuplicatesWithinWatermark(
-            ["event_id"])
-    else:
-        distinct = on_time.dropDuplicates(["event_id"])
-    return distinct.join(talk_urls(talks), "url", "inner")
+def on_time_views(views: DataFrame) -> DataFrame:
+    """Events arriving at most 48 hours after the view, with what the counts need."""
+    return views.where(~_is_late() & F.col("viewed_at").isNotNull()).select("event_id", "user_id", "url", "viewed_at")
 
 
 def daily_talk_views(views: DataFrame, talks: DataFrame) -> DataFrame:
-    """Views per UTC day and talk."""
-    counted = _counted_views(views, talks)
-    out = counted.groupBy(F.window("viewed_at", "1 day").alias("w"), "video_id").agg(
-        F.count(F.lit(1)).alias("views"))
-    return out.select(utc_date(F.col("w.start")).alias("day"), F.col("video_id").alias("id"), "views")
+    """Distinct views per UTC day and talk."""
+    counted = views.join(talk_urls(talks), "url", "inner")
+    return counted.groupBy(utc_date("viewed_at").alias("day"), F.col("video_id").alias("id")).agg(F.count(F.lit(1)).alias("views"))
 
 
 def hourly_tag_views(views: DataFrame, talks: DataFrame, tags: DataFrame) -> DataFrame:
-    """View pairs and distinct signed-in viewers per UTC hour and tag."""
-    counted = _counted_views(views, talks)
+    """View pairs and signed-in viewers per UTC hour and tag, of distinct views."""
+    counted = views.join(talk_urls(talks), "url", "inner")
     tag_rows = tag_multiplicity(tags)
     pairs = counted.join(tag_rows, "video_id", "inner")
-    per_viewer = pairs.groupBy(F.window("viewed_at", "1 hour").alias("w"), "tag", "user_id").agg(F.sum("mult").alias("_views"))
-    out = per_viewer.groupBy("w", "tag").agg(F.sum("_views").alias("views"), F.count("user_id").alias("viewers"))
-    return out.select(utc_hour_start(F.col("w.start")).alias("hour_start"), "tag",
-                      F.col("views").cast("long").alias("views"),
-                      "viewers")
+    per_viewer = pairs.groupBy(utc_hour_start("viewed_at").alias("hour_start"), "tag", "user_id").agg(F.sum("mult").alias("_views"))
+    return per_viewer.groupBy("hour_start", "tag").agg(F.sum("_views").cast("long").alias("views"), F.count("user_id").alias("viewers"))
 
 
 def user_tag_counts(views: DataFrame, talks: DataFrame, tags: DataFrame) -> DataFrame:

@@ -70,9 +70,15 @@ def _on_time(t):
     return hs.distinct_views(t.watch_history).where(_delay_micros() <= 48 * 3600 * 10**6)
 
 
-def test_daily_talk_views_count_on_time_views(spark, root, log_chunks):
+@pytest.fixture(params=["oldest first", "older part second"])
+def ordered_chunks(request, log_chunks):
+    schema, parts = log_chunks
+    return schema, parts if request.param == "oldest first" else parts[::-1]
+
+
+def test_daily_talk_views_count_on_time_views(spark, root, ordered_chunks):
     t = Tables(spark, root)
-    got = _run_in_two_steps(spark, log_chunks, lambda f, p, s, tg, ck: streams.run_daily_talk_views(
+    got = _run_in_two_steps(spark, ordered_chunks, lambda f, p, s, tg, ck: streams.run_daily_talk_views(
         spark, f, p, s, t.talks, tg, ck))
     resolved = _on_time(t).join(hs.talk_urls(t.talks), "url")
     expected = resolved.groupBy(F.to_date("viewed_at").alias("day"), F.col("video_id").alias("id")).agg(
@@ -80,9 +86,9 @@ def test_daily_talk_views_count_on_time_views(spark, root, log_chunks):
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
-def test_hourly_tag_views_count_pairs_and_viewers(spark, root, log_chunks):
+def test_hourly_tag_views_count_pairs_and_viewers(spark, root, ordered_chunks):
     t = Tables(spark, root)
-    got = _run_in_two_steps(spark, log_chunks, lambda f, p, s, tg, ck: streams.run_hourly_tag_views(
+    got = _run_in_two_steps(spark, ordered_chunks, lambda f, p, s, tg, ck: streams.run_hourly_tag_views(
         spark, f, p, s, t.talks, t.talk_tags, tg, ck))
     resolved = _on_time(t).join(hs.talk_urls(t.talks), "url")
     pairs = resolved.join(t.talk_tags.where("tag IS NOT NULL").withColumnRenamed("id", "video_id"),
