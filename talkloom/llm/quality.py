@@ -55,10 +55,11 @@ def _repeated_words(h: Column) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """False for lines of symbols, shouting, navigation bars and boilerplate."""
+    """False for lines of symbols, shouting, navigation bars and boilerplate.  In a
+    navigation bar, entries are short: a bar in fewer than 40 characters."""
     symbols = F.length(F.regexp_replace(line, _SYMBOLS, ""))
     bars = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
-    return ~((symbols * 10 > F.length(line)) | (bars >= 3) | line.rlike(BOILERPLATE)
+    return ~((symbols * 10 > F.length(line)) | ((bars >= 3) & (bars * 40 > F.length(line))) | line.rlike(BOILERPLATE)
              | ((F.length(line) > 20) & (F.upper(line) == line) & (F.lower(line) != line)))
 
 
