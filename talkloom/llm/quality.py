@@ -1,8 +1,7 @@
 """Quality rules that clean line by line first.
 
-Each line is judged by itself: it fails if it is mostly symbols or capitals, a
-navigation bar, a boilerplate phrase or a repeat of an earlier line.  Failed
-lines go, and a document that loses too much of its text with them is rejected,
+A line fails if it is mostly symbols or capitals, a navigation bar, a boilerplate
+phrase, a repeat of an earlier line or an entry inside a menu.  Failed lines go, and a document that loses too much of its text with them is rejected,
 as are documents that are short or repeat themselves.
 """
 
@@ -18,6 +17,8 @@ _SYMBOLS = "[^#*$%&|<>]+"
 #: Whole lines that pages repeat around their text.
 BOILERPLATE = (r"(?i)^\s*(accept (all )?cookies|all rights reserved|click here|cookie policy|home|log in|privacy policy|read more"
                r"|share this|sign up|skip to content|subscribe( now)?|terms of (use|service))\b.{0,40}$")
+#: Up to four words without digits or punctuation, as in menus and headings.
+_ENTRY = r"^\s*\p{L}[\p{L}\p{M}'’&/-]*(\s+[\p{L}&][\p{L}\p{M}'’&/-]*){0,3}\s*$"
 
 
 def words_of(text: Column) -> Column:
@@ -63,6 +64,13 @@ def line_passes(line: Column) -> Column:
              | ((F.length(line) > 20) & (F.upper(line) == line) & (F.lower(line) != line)))
 
 
+def inside_menu(lines: Column, i: Column) -> Column:
+    """True for a short line without punctuation between two others of that kind.
+    Headings stand next to sentences, and items of lists have a mark or punctuation."""
+    entry = lambda line: F.coalesce((F.length(line) <= 40) & line.rlike(_ENTRY), F.lit(False))
+    return entry(F.get(lines, i)) & entry(F.get(lines, i - 1)) & entry(F.get(lines, i + 1))
+
+
 def quality(docs: DataFrame, most_lost: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, lost (share of characters in failed
@@ -83,7 +91,7 @@ def quality(docs: DataFrame, most_lost: float = 0.5, id_col: str = "doc_id", tex
     step = step.select(
         "doc_id", "row", "text", "n_words", "word_chars", F.length(F.regexp_replace(text, _SYMBOLS, "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        n_repeat.cast("long").alias("n_repeat_words"), F.filter("lines", line_passes).alias("passed"), F.length(F.array_join("lines", "")).alias("n_chars"))
+        n_repeat.cast("long").alias("n_repeat_words"), F.filter("lines", lambda x, i: line_passes(x) & ~inside_menu(F.col("lines"), i)).alias("passed"), F.length(F.array_join("lines", "")).alias("n_chars"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     lost = 1 - F.length(F.array_join(F.array_distinct("passed"), "")) / F.greatest("n_chars", F.lit(1))
     step = step.withColumn("base_failed", failed).withColumn("lost", lost)
