@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from .texts import stored
 
 #: Turn numbers in a block.  Longer conversations are numbered, hashed and rendered
-#: in several blocks, so no task needs a whole one.
+#: in several blocks; only the rendered blocks meet in one row.
 BLOCK = 1000
 
 
@@ -39,14 +39,12 @@ def beginnings(turns: DataFrame) -> DataFrame:
 
 
 def whole_chats(conversations: DataFrame) -> DataFrame:
-    """(conv_id, part, n_turns, text): the conversations that no longer one contains,
+    """(conv_id, n_turns, text): the conversations that no longer one contains,
     each turn as ``<|role|>``, its text and ``<|end|>``.
 
     Turns follow in the order of turn, then role, then a hash of the text, NULLs
     first; rows that repeat exactly count once.  A NULL role is written as unknown, a
-    NULL text as empty.  Conversations whose turn numbers span several thousands come
-    in parts, one for each thousand, numbered from 0.  Rows without conv_id are left
-    out."""
+    NULL text as empty.  Rows without conv_id are left out."""
     block = F.coalesce(F.floor(F.col("turn") / BLOCK), F.lit(-(2**62)))
     own = F.xxhash64(F.coalesce("role", F.lit("\0")), F.coalesce("text", F.lit("\0")))
     turns = conversations.where(conversations["conv_id"].isNotNull()).select(
@@ -55,9 +53,9 @@ def whole_chats(conversations: DataFrame) -> DataFrame:
     whole = hashed.where("place = count").groupBy("place", "beginning").agg(F.min("conv_id").alias("conv_id"))
     starts = hashed.where("place < count").select("place", "beginning").distinct()
     kept = whole.join(starts, ["place", "beginning"], "left_anti").select("conv_id")
-    parts = hashed.select("conv_id", "block").distinct().join(kept, "conv_id", "left_semi").withColumn(
-        "part", F.row_number().over(Window.partitionBy("conv_id").orderBy("block")) - 1)
     turn = lambda t: F.concat(F.lit("<|"), F.coalesce(t["role"], F.lit("unknown")), F.lit("|>\n"), F.coalesce(t["text"], F.lit("")), F.lit("<|end|>\n"))
-    return turns.join(parts, ["conv_id", "block"]).groupBy("conv_id", "block", "part").agg(
+    blocks = turns.join(kept, "conv_id", "left_semi").groupBy("conv_id", "block").agg(
         F.sort_array(F.collect_set(F.struct("turn", "role", "own", "text"))).alias("turns")).select(
-        "conv_id", "part", F.size("turns").cast("long").alias("n_turns"), F.array_join(F.transform("turns", turn), "").alias("text"))
+        "conv_id", "block", F.size("turns").cast("long").alias("n_turns"), F.array_join(F.transform("turns", turn), "").alias("text"))
+    return blocks.groupBy("conv_id").agg(F.sum("n_turns").alias("n_turns"), F.sort_array(F.collect_list(F.struct("block", "text"))).alias("blocks")).select(
+        "conv_id", "n_turns", F.array_join("blocks.text", "").alias("text"))
