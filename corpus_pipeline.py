@@ -9,13 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talkloom.llm.benchmark_leaks import benchmark_leaks
+from talkloom.llm.benchmark_leaks import benchmark_leaks, exact_words
 from talkloom.llm.near_copies import near_copies
 from talkloom.llm.packing import pack
 from talkloom.llm.personal_data import personal_data
 from talkloom.llm.quality import quality
 from talkloom.llm.texts import read, stored
 
+#: Benchmark items of fewer words are common phrases as well, and drop no document.
+LEAST_ITEM_WORDS = 8
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -28,8 +31,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    hit = benchmark_leaks(docs, read(spark, root, "benchmark")).where("contaminated")
+    """Drop documents that hold a passage of a benchmark item of at least eight words."""
+    items = read(spark, root, "benchmark").where(F.size(exact_words(F.col("text"))) >= LEAST_ITEM_WORDS)
+    hit = benchmark_leaks(docs, items).where("contaminated")
     return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
