@@ -14,7 +14,8 @@
    other components there, so no link between components is lost; pairs within a
    component are never formed.
 
-A pair at similarity 0.8 shares no band with a probability of 5e-8.
+A pair at similarity 0.8 shares no band with a probability of 4.7e-8, and its sketches
+differ too much with one of 1.8e-8: 6.5e-8 in all.
 """
 
 from __future__ import annotations
@@ -61,7 +62,7 @@ def odd_sketch(low: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def sketch_limit(similarity: float, sigmas: float = 6) -> int:
+def sketch_limit(similarity: float, sigmas: float = 8.5) -> int:
     """Most bits in which two sketches of sets at ``similarity`` differ, but for an
     error beyond ``sigmas`` standard deviations of the sampling."""
     n = 64 * SKETCH_WORDS
