@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import benchmark_leaks as leaks
-from . import chats, main_text, near_copies, packing, personal_data, quality, repeats, secrets, urls
+from . import chats, main_text, near_copies, packing, personal_data, quality, repeats, secrets, shingle_join, urls
 from .personal_data import span_text
 from .texts import read
 
@@ -42,6 +42,11 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_copies.near_copies(read(spark, root, "documents"), width=4)
 
 
+def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by at least 85 % common four-word shingles."""
+    return shingle_join.shingle_join(read(spark, root, "documents"), width=4, similarity=0.85)
+
+
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article on each web page, without what surrounds it."""
     return main_text.main_texts(read(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
