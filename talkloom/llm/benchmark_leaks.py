@@ -15,13 +15,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .texts import id_and_text, joined_sha256, stored
+from .texts import copied_if_small, id_and_text, joined_sha256, stored
 
 #: What stands between words: ASCII characters other than lower-case letters and digits.
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-#: A table of up to so many short rows is copied to every executor.
-FEW_ROWS = 200_000
 
 
 def _split(text: Column) -> Column:
@@ -39,11 +37,6 @@ def loose_words(text: Column) -> Column:
     return _split(F.lower(text))
 
 
-def _copied(df: DataFrame) -> DataFrame:
-    """``df`` marked for a broadcast if it is small enough, else as it is."""
-    return F.broadcast(df) if df.limit(FEW_ROWS + 1).count() <= FEW_ROWS else df
-
-
 def _joined(words: Column, start: Column, length: Column) -> Column:
     return F.array_join(F.transform(F.sequence(start, start + length - 1), lambda i: F.get(words, i)), " ")
 
@@ -72,13 +65,13 @@ def _starts(docs: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     placed = windows.select("loose", "length", F.posexplode(_shingles(F.col("loose"), size)).alias("ahead", "shingle"))
     words = docs.select("doc_id", loose_words(F.col("text")).alias("words"))
     found = words.select("doc_id", F.posexplode(_shingles(F.col("words"), size)).alias("place", "shingle"))
-    counts = found.select("shingle").join(_copied(placed.select("shingle").distinct()), "shingle").groupBy("shingle").count()
+    counts = found.select("shingle").join(copied_if_small(placed.select("shingle").distinct()), "shingle").groupBy("shingle").count()
     # A window with a shingle that no document has occurs nowhere.
     rarest = placed.join(counts, "shingle", "left").groupBy("loose", "length").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "ahead")).alias("rarest")).where("rarest.count > 0")
     keys = stored(rarest.select("rarest.shingle", "length", "rarest.ahead").groupBy("shingle").agg(
         F.collect_set(F.struct("ahead", "length")).alias("places")), "rare-shingles")
-    return found.join(_copied(keys), "shingle").select("doc_id", "place", F.explode("places").alias("p")).select(
+    return found.join(copied_if_small(keys), "shingle").select("doc_id", "place", F.explode("places").alias("p")).select(
         "doc_id", F.struct((F.col("place") - F.col("p.ahead")).alias("start"), F.col("p.length").alias("length")).alias("at"))
 
 

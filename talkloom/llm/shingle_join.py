@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
 from .near_copies import shingle_set
-from .texts import id_and_text, map_rows, mixed, stored
+from .texts import copied_if_small, id_and_text, map_rows, mixed, stored
 
 #: Columns whose products are added up before a pair is judged again.
 COLUMN_BLOCK = 256
@@ -89,8 +89,9 @@ def _arrays(column: pa.ListArray) -> list[np.ndarray]:
 
 def product(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (u, v) whose rows overlap enough."""
-    both = pairs.join(rows.select(F.col("doc_id").alias("v"), F.col("shingles").alias("of_v")), "v").join(
-        rows.select(F.col("doc_id").alias("u"), F.col("shingles").alias("of_u")), "u").select("u", "v", "of_u", "of_v")
+    few = copied_if_small(pairs)
+    both = few.join(rows.select(F.col("doc_id").alias("u"), F.col("shingles").alias("of_u")), "u").join(
+        few.join(rows.select(F.col("doc_id").alias("v"), F.col("shingles").alias("of_v")), "v"), ["u", "v"])
 
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -103,9 +104,10 @@ def product(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 def rare_columns(rows: DataFrame, percent: int) -> DataFrame:
     """(column, doc_id, size, common) for each document's rarest shared shingles: its
     shingles, and those of them that others have."""
-    each = rows.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("column"))
+    each = rows.select("doc_id", F.explode("shingles").alias("column"))
     several = stored(each.groupBy("column").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "columns")
-    shared = each.join(several, "column").groupBy("doc_id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "column"))).alias("shared"))
+    shared = each.join(several, "column").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "column"))).alias("shared")).join(
+        rows.select("doc_id", F.size("shingles").alias("size")), "doc_id")
     spared = F.size("shared") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
     return shared.where(spared > 0).select("doc_id", "size", F.size("shared").alias("common"), F.explode(F.slice("shared", 1, spared)).alias("s")).select(
         F.col("s.column"), "doc_id", "size", "common")
@@ -127,12 +129,13 @@ def shingle_join(docs: DataFrame, width: int = 5, similarity: float = 0.8, id_co
     percent = round(100 * similarity)
     docs = id_and_text(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
     opened = stored(openings(docs, width, percent), "openings")
-    classes = opened.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    ones = opened.join(classes.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    each = ones.select("doc_id", "asked", F.explode("first").alias("shingle"))
+    classes = stored(opened.where("n_shingles > 0").groupBy("set_a", "set_b").agg(
+        F.min(F.struct("doc_id", "asked", "first")).alias("one")).select("set_a", "set_b", "one.*"), "classes")
+    each = classes.select("doc_id", "asked", F.explode("first").alias("shingle"))
     repeated = stored(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle"), "repeated")
     likely = each.join(repeated, "shingle").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"), F.min("asked").alias("asked")).where("n >= asked")
-    rows = stored(shingle_rows(docs.join(likely.select("doc_id"), "doc_id", "left_semi"), width), "rows")
+    likely = copied_if_small(stored(likely.select("doc_id"), "likely"))
+    rows = stored(shingle_rows(docs.join(likely, "doc_id", "left_semi"), width), "rows")
     members = stored(rare_columns(rows, percent).select("column", "doc_id", F.struct("size", "common").alias("bounds")), "members")
     links = component = None
     by_column = F.xxhash64("doc_id", "column")
@@ -152,10 +155,10 @@ def shingle_join(docs: DataFrame, width: int = 5, similarity: float = 0.8, id_co
                 "column", F.col("doc_id").alias("v"), F.col("bounds").alias("of_v"), F.col("component").alias("component_v"))
         pairs = u.join(stored(v, "leads"), "column").where((F.col("component_u") != F.col("component_v")) & _possible(percent)).select(
             F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-        found = stored(product(pairs, rows, percent), "links")
+        found = stored(product(stored(pairs, "pairs"), rows, percent), "links")
         if links is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             component = stored(component_labels(links).withColumnRenamed("id", "doc_id"), "components")
-    places = classes.join(component.withColumnRenamed("doc_id", "first_id"), "first_id", "left").select(
-        "set_a", "set_b", F.coalesce("component", "first_id").alias("component_id"))
+    places = classes.select("set_a", "set_b", "doc_id").join(component, "doc_id", "left").select(
+        "set_a", "set_b", F.coalesce("component", "doc_id").alias("component_id"))
     return opened.join(places, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

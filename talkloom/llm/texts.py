@@ -24,6 +24,8 @@ from ..session import fresh_path
 # Executors get this package's functions with each job and need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+#: A table of up to so many short rows is copied to every executor.
+FEW_ROWS = 200_000
 WHITE_SPACE = " \t\n\x0b\f\r"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -37,6 +39,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def copied_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for a broadcast if it has few rows, else as it is."""
+    return F.broadcast(df) if df.limit(FEW_ROWS + 1).count() <= FEW_ROWS else df
+
+
 def id_and_text(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", whole_row: bool = False) -> DataFrame:
     """The two columns an operator reads, under fixed names; with ``whole_row`` the
     row as given follows as a struct, so that no join is needed to get it back."""
