@@ -102,15 +102,17 @@ def product(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 
 def rare_columns(rows: DataFrame, percent: int) -> DataFrame:
-    """(column, doc_id, size, common) for each document's rarest shared shingles: its
-    shingles, and those of them that others have."""
+    """(column, doc_id, size, common) for each document's rarest shared shingles.  size
+    counts all of its shingles, common those that others have too, from this column on:
+    where two documents meet first, they have no more than that in common."""
     each = rows.select("doc_id", F.explode("shingles").alias("column"))
     several = stored(each.groupBy("column").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "columns")
     shared = each.join(several, "column").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "column"))).alias("shared")).join(
         rows.select("doc_id", F.size("shingles").alias("size")), "doc_id")
     spared = F.size("shared") - F.ceil(F.col("size") * percent / 100).cast("int") + 1
-    return shared.where(spared > 0).select("doc_id", "size", F.size("shared").alias("common"), F.explode(F.slice("shared", 1, spared)).alias("s")).select(
-        F.col("s.column"), "doc_id", "size", "common")
+    return shared.where(spared > 0).select(
+        "doc_id", "size", F.size("shared").alias("all"), F.posexplode(F.slice("shared", 1, spared)).alias("place", "s")).select(
+        F.col("s.column"), "doc_id", "size", (F.col("all") - F.col("place")).alias("common"))
 
 
 def _possible(percent: int) -> Column:
