@@ -2,11 +2,14 @@
 
     python -m talkloom <job> <data_root> <output> [--format parquet|json|csv]
     python -m talkloom --catalog-from-csv <folder of CSV extracts> <collection>
+    python -m talkloom --load-delivery <folder of CSV extracts> <collection> <run>
+                       [--reader-option KEY=VALUE ...] [--writer-option KEY=VALUE ...]
     python -m talkloom --list
 
 ``data_root`` is the folder holding one ``<table>.parquet`` per input table.
 The second form reads ``<extract>.csv`` files and upserts the catalog into a standing
-collection, which it makes if need be.  The session's ``spark.checkpoint.dir`` must name a shared folder.
+collection, which it makes if need be.  The third form loads one named delivery, whole or
+partial, into a collection that records its runs; a run loaded before changes nothing.  The session's ``spark.checkpoint.dir`` must name a shared folder.
 """
 
 from __future__ import annotations
@@ -39,7 +42,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--catalog-from-csv", nargs=2, metavar=("FOLDER", "COLLECTION"))
+    parser.add_argument("--load-delivery", nargs=3, metavar=("FOLDER", "COLLECTION", "RUN"))
+    parser.add_argument("--reader-option", action="append", default=[], metavar="KEY=VALUE")
+    parser.add_argument("--writer-option", action="append", default=[], metavar="KEY=VALUE")
     args = parser.parse_args(argv)
+    if args.load_delivery:
+        folder, target, run = args.load_delivery
+        reader, writer = (dict(o.split("=", 1) for o in options) for options in (args.reader_option, args.writer_option))
+        loaded = catalog.load_delivery(build_session(), {name: f"{folder}/{name}.csv" for name in catalog.EXTRACTS}, target, run,
+                                       reader_options=reader, writer_options=writer)
+        print("loaded" if loaded else "already loaded")
+        return 0
     if args.catalog_from_csv:
         folder, target = args.catalog_from_csv
         spark = build_session()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import browse, catalog as cat, updates
 from ..session import fresh_path
+from ..sources.bucketed import BucketedCollection
 from ..sources.csv import csv_scan_quoted
-from ..sources.documents import Collection, document_sink
+from ..sources.documents import Collection, document_sink, list_children
 from ..sources.tables import Tables
 
 EXTRACTS = ("talks", "talk_details", "talk_images", "talk_related", "talk_tags")
@@ -20,10 +24,11 @@ def catalog_from_tables(t: Tables, talks: DataFrame | None = None) -> DataFrame:
                             t.talk_images, t.talk_related, t.talk_tags)
 
 
-def read_csv_extracts(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+def read_csv_extracts(spark: SparkSession, paths: dict[str, str], options: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Read the five CSV extracts (header, double-quote escaping).  The details
-    extract holds multi-line descriptions, so it is read with multi-line records."""
-    out = {name: csv_scan_quoted(spark, path, multiline=(name == "talk_details"))
+    extract holds multi-line descriptions, so it is read with multi-line records.
+    ``options`` are further reader options."""
+    out = {name: csv_scan_quoted(spark, path, multiline=(name == "talk_details"), options=options)
            for name, path in paths.items()}
     if "talk_related" in out:
         out["talk_related"] = out["talk_related"].withColumn("pos", F.col("pos").cast("int"))
@@ -42,6 +47,22 @@ def catalog_job(spark: SparkSession, extracts: dict[str, DataFrame], target: str
     return {"audit": spark.read.parquet(beside).first().asDict(), "snapshot": snapshot}
 
 
+def load_delivery(spark: SparkSession, paths: dict[str, str], collection: str, run: str, delivered_at: datetime | None = None,
+                  reader_options: dict[str, str] | None = None, writer_options: dict[str, str] | None = None) -> bool:
+    """Load one delivery of CSV extracts into the standing catalog at ``collection``.
+
+    The delivery may hold the whole talk list or only new versions of some talks:
+    their documents replace stored ones, all others stay.  ``run`` names the delivery;
+    one that is already recorded is not loaded again, and the result is False.  The
+    run's record holds delivered_at and the audit of the talk keys."""
+    store = BucketedCollection(spark, collection, options=writer_options)
+    if store.has_run(run):
+        return False
+    extracts = read_csv_extracts(spark, paths, reader_options)
+    facts = cat.key_audit(extracts["talks"]).withColumn("delivered_at", F.lit(delivered_at).cast("timestamp"))
+    return store.apply(run, cat.talk_catalog(*[extracts[name] for name in EXTRACTS]), facts)
+
+
 def build_talk_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Build the catalog and upsert it by _id into a catalog collection; return the stored documents."""
     t = Tables(spark, root)
@@ -118,10 +139,12 @@ def upsert_job(spark: SparkSession, talks: DataFrame, updates_df: DataFrame, tar
 
     The merge keeps the newest version of each id, so applying a delivery again,
     in parts or in another order gives the same list, and a job that stopped at
-    any point is simply run again.
+    any point is simply run again.  The times of the deliveries are stored before the
+    snapshot that holds them is complete; ``applied_deliveries`` lists them.
     """
     store = Collection(spark, target)
     current = store.read()
+    document_sink(updates_df.select("delivered_at").distinct(), f"{target.rstrip('/')}/deliveries/{store.next_version()}-{uuid4().hex[:12]}")
     if current is None:
         rows = talks.select(F.lit(None).cast("timestamp").alias("version_at"), "id", *updates.TALK_FIELDS)
     else:
@@ -130,6 +153,15 @@ def upsert_job(spark: SparkSession, talks: DataFrame, updates_df: DataFrame, tar
     return store.write(updates.merge_versions(rows.unionByName(deliveries)))
 
 
+def applied_deliveries(spark: SparkSession, target: str) -> DataFrame:
+    """delivered_at of every delivery that the talk list at ``target`` holds."""
+    store, folder = Collection(spark, target), f"{target.rstrip('/')}/deliveries"
+    done = {f"{v:08d}" for v in store.complete_versions()}
+    paths = [f"{folder}/{name}" for name in list_children(spark, folder) if name.split("-")[0] in done]
+    times = spark.read.schema("delivered_at timestamp")
+    return times.parquet(*paths).distinct() if paths else spark.createDataFrame([], "delivered_at timestamp")
+
+
 def upsert_catalog_updates(spark: SparkSession, root: str) -> DataFrame:
     """Apply the talk-list deliveries (newest version wins) and store the merged list as a snapshot."""
     t = Tables(spark, root)

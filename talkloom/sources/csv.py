@@ -24,8 +24,8 @@ def csv_scan_header(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("header", "true").csv(path)
 
 
-def csv_scan_quoted(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    return (spark.read.option("header", "true")
+def csv_scan_quoted(spark: SparkSession, path: str, multiline: bool = False, options: dict[str, str] | None = None) -> DataFrame:
+    return (spark.read.options(**(options or {})).option("header", "true")
             .option("quote", '"').option("escape", '"')
             .option("multiLine", "true" if multiline else "false")
             .csv(path))

@@ -73,11 +73,17 @@ class Collection:
     def snapshot_path(self, version: int) -> str:
         return f"{self.path}/{_SNAPSHOT_PREFIX}{version:08d}"
 
+    def complete_versions(self) -> list[int]:
+        return [v for v in self._versions() if path_exists(self.spark, self.snapshot_path(v) + "/_SUCCESS")]
+
     def latest_version(self) -> int | None:
-        done = [v for v in self._versions()
-                if path_exists(self.spark, self.snapshot_path(v) + "/_SUCCESS")]
+        done = self.complete_versions()
         return done[-1] if done else None
 
+    def next_version(self) -> str:
+        """The number of the next snapshot, as in its folder's name."""
+        return f"{(self._versions() or [0])[-1] + 1:08d}"
+
     def read(self, schema: StructType | None = None) -> DataFrame | None:
         version = self.latest_version()
         if version is None:
@@ -89,8 +95,7 @@ class Collection:
 
     def write(self, df: DataFrame, sort_within: list[str] | None = None) -> str:
         """Write ``df`` as a new snapshot and return its folder."""
-        used = self._versions()
-        target = self.snapshot_path((used[-1] if used else 0) + 1)
+        target = self.snapshot_path(int(self.next_version()))
         document_sink(df, target, self.fmt, mode="errorifexists", sort_within=sort_within)
         return target
 
