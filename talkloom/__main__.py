@@ -17,10 +17,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from .plans import books, catalog, graph, history, io, learn, requests, streams, tags
+from .plans import books, catalog, graph, history, io, learn, requests, streams, suggestions, tags
 from .session import build_session
 
-MODULES = (catalog, tags, history, books, requests, io, graph, streams, learn)
+MODULES = (catalog, tags, history, books, requests, io, graph, streams, learn, suggestions)
 
 
 def jobs() -> dict:
