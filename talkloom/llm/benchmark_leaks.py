@@ -33,8 +33,9 @@ def exact_words(text: Column) -> Column:
 
 def loose_words(text: Column) -> Column:
     """The same words with all letters in lower case, which is faster; equal exact
-    words are equal here and stand at the same places."""
-    return _split(F.lower(text))
+    words are equal here and stand at the same places.  The lower case of a capital
+    sigma depends on the letters around it, so both forms become one."""
+    return _split(F.replace(F.lower(text), F.lit("ς"), F.lit("σ")))
 
 
 def _joined(words: Column, start: Column, length: Column) -> Column:

@@ -6,11 +6,13 @@ import re
 from dataclasses import dataclass
 from html import unescape
 
-#: Tags that do not end a block of text.
+#: Tags that do not end a block of text, those of formulas included.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr".split())
+                   "strike strong sub sup time tt u var wbr picture math mfrac mi mn mo mroot mrow ms msqrt mstyle msub msubsup msup "
+                   "mtext semantics".split())
 EMPTY = frozenset("area base col embed hr img input link meta param source track".split())
-SILENT = frozenset("head script style template noscript title iframe object svg".split())
+#: Elements whose text is not read.  They do not end the block around them either.
+SILENT = frozenset("head script style template noscript title iframe object svg button annotation".split())
 IN_HEAD = frozenset("title meta link style script base noscript template".split())
 #: A start tag that ends an open element of its own group.
 ENDS = {tag: group for group in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
@@ -68,10 +70,13 @@ class PageBlocks:
             self.parts.append(" ")
         elif tag in INLINE:
             self.links += tag == "a"
+        elif tag in EMPTY:
+            if tag == "hr":
+                self.end_block()
+        elif tag in SILENT or self.open[-1][2] and self.open[-1][0] != "head":
+            self.open.append((tag, self.open[-1][1], True))
         else:
             self.end_block()
-            if tag in EMPTY:
-                return
             last = self.open[-1][0]
             if last == "p" or last == "head" and tag not in IN_HEAD or last in ENDS.get(tag, ()):
                 self.open.pop()
@@ -79,15 +84,15 @@ class PageBlocks:
             if attributes:
                 for names in _NAMES.findall(attributes):
                     path += " " + "".join(names).lower().replace("-", " ").replace("_", " ")
-            self.open.append((tag, path, self.open[-1][2] or tag in SILENT))
+            self.open.append((tag, path, False))
             self.links = 0
 
     def end_tag(self, tag: str):
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return
-        self.end_block()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
+        matching = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), None)
+        if not self.open[matching or -1][2]:
+            self.end_block()
+        if matching:
+            del self.open[matching:]

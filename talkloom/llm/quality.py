@@ -14,9 +14,11 @@ from .texts import WHITE_SPACE, id_and_text
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "[^#*$%&|<>]+"
-#: Whole lines that pages repeat around their text.
-BOILERPLATE = (r"(?i)^\s*(accept (all )?cookies|all rights reserved|click here|cookie policy|home|log in|privacy policy|read more"
-               r"|share this|sign up|skip to content|subscribe( now)?|terms of (use|service))\b.{0,40}$")
+#: Phrases that pages repeat around their text.  A line of nothing else fails.
+BOILERPLATE = (r"(?i)^\W*((accept (all )?cookies|all rights reserved|click here|cookie policy|home|log in|privacy policy|read more"
+               r"|share this|sign up|skip to content|subscribe( now)?|terms of (use|service))(\W+|$))+$")
+#: The mark of a heading, a quotation or an item of a list.
+_MARK = r"^\s*[#*>]{1,6}\s"
 #: Up to four words without digits or punctuation, as in menus and headings.
 _ENTRY = r"^\s*\p{L}[\p{L}\p{M}'’&/-]*(\s+[\p{L}&][\p{L}\p{M}'’&/-]*){0,3}\s*$"
 
@@ -57,10 +59,11 @@ def _repeated_words(h: Column) -> Column:
 
 def line_passes(line: Column) -> Column:
     """False for lines of symbols, shouting, navigation bars and boilerplate.  In a
-    navigation bar, entries are short: a bar in fewer than 40 characters."""
-    symbols = F.length(F.regexp_replace(line, _SYMBOLS, ""))
+    navigation bar, entries are short: a bar in fewer than 40 characters.  One or two
+    symbols, and the mark of a heading or an item, make no line of symbols."""
+    symbols = F.length(F.regexp_replace(F.regexp_replace(line, _MARK, ""), _SYMBOLS, ""))
     bars = F.length(line) - F.length(F.replace(line, F.lit("|"), F.lit("")))
-    return ~((symbols * 10 > F.length(line)) | ((bars >= 3) & (bars * 40 > F.length(line))) | line.rlike(BOILERPLATE)
+    return ~(((symbols > 2) & (symbols * 10 > F.length(line))) | ((bars >= 3) & (bars * 40 > F.length(line))) | line.rlike(BOILERPLATE)
              | ((F.length(line) > 20) & (F.upper(line) == line) & (F.lower(line) != line)))
 
 
@@ -74,7 +77,7 @@ def inside_menu(lines: Column, i: Column) -> Column:
 def quality(docs: DataFrame, most_lost: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each document: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, lost (share of characters in failed
-    lines), cleaned (the text without them) and kept.
+    lines), cleaned (the text without them, or as it is if all pass) and kept.
 
     base_failed: fewer than 20 words, or over 30 % of them in windows of eight words
     found twice in the text.  NULL and blank texts have no words and fail.  Each row
@@ -96,5 +99,5 @@ def quality(docs: DataFrame, most_lost: float = 0.5, id_col: str = "doc_id", tex
     lost = 1 - F.length(F.array_join(F.array_distinct("passed"), "")) / F.greatest("n_chars", F.lit(1))
     step = step.withColumn("base_failed", failed).withColumn("lost", lost)
     return step.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "lost",
-                       F.array_join(F.array_distinct("passed"), "\n").alias("cleaned"),
+                       F.when(F.col("lost") == 0, F.col("text")).otherwise(F.array_join(F.array_distinct("passed"), "\n")).alias("cleaned"),
                        (~F.col("base_failed") & (F.col("lost") <= most_lost)).alias("kept"), "row")
