@@ -20,13 +20,20 @@ from talkloom.llm.texts import read, stored
 LEAST_ITEM_WORDS = 8
 
 
+def _with_text(found: DataFrame, text: str, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with another text, and its characters counted anew."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
+    return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    return quality(docs).where("kept").select("row.*")
+    """Drop documents that fail the quality rules, and failed lines from the others.
+    Texts without words, NULL ones included, fail."""
+    return _with_text(quality(docs).where("kept"), "cleaned", docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, and all without words."""
     return docs.join(near_copies(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -38,14 +45,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace personal data by its kind in brackets, and count characters anew."""
-    found = personal_data(docs, whole_row=True)
-    new = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
-    return found.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
+    """Replace personal data by its kind in brackets.  NULL texts stay NULL."""
+    return _with_text(personal_data(docs, whole_row=True), "masked", docs)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Tokenise and pack into sequences of 2,048 tokens."""
+    """Tokenise and pack into sequences of 2,048 tokens.  An empty text is its end mark."""
     return pack(docs)
 
 
