@@ -17,7 +17,7 @@ from ..session import fresh_path
 from ..sources.tables import Tables
 from ..streaming import requests as srq
 from ..streaming import views as sv
-from ..streaming.sinks import append_new_events, append_to_files, file_stream, read_keyed, recount_viewed_days, upsert_by_batch
+from ..streaming.sinks import append_new_events, append_to_files, file_stream, read_appended, read_keyed, recount_viewed_days, upsert_by_batch
 from .catalog import catalog_from_tables
 
 
@@ -37,7 +37,7 @@ def run_dedup_views(spark: SparkSession, folder: str, pattern: str, schema: Stru
     """Stream the log into a table holding each event once."""
     stream = _log_stream(spark, folder, pattern, schema)
     _run(append_new_events(stream, target, checkpoint))
-    return spark.read.parquet(target).select(*schema.names)
+    return read_appended(spark, target, schema)
 
 
 def run_late_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -46,7 +46,7 @@ def run_late_views(spark: SparkSession, folder: str, pattern: str, schema: Struc
     stream = _log_stream(spark, folder, pattern, schema)
     late = sv.late_views(stream)
     _run(append_new_events(late, target, checkpoint))
-    return spark.read.parquet(target).select(*late.columns)
+    return read_appended(spark, target, late.schema)
 
 
 def _recounted(spark: SparkSession, stream: DataFrame, counted: Callable[[DataFrame], DataFrame], keys: list[str],
@@ -85,8 +85,9 @@ def run_related_talk_replies(spark: SparkSession, folder: str, pattern: str, sch
                              catalog: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Stream requests and answer each related-talks request once."""
     stream = _log_stream(spark, folder, pattern, schema)
-    _run(append_to_files(srq.related_talk_replies(stream, catalog), target, checkpoint))
-    return spark.read.parquet(target)
+    replies = srq.related_talk_replies(stream, catalog)
+    _run(append_to_files(replies, target, checkpoint))
+    return read_appended(spark, target, replies.schema)
 
 
 def _fresh(spark: SparkSession, label: str) -> tuple[str, str]:

@@ -113,6 +113,13 @@ def upsert_by_batch(df: DataFrame, target: str, checkpoint: str, output_mode: st
     return writer.start()
 
 
+def read_appended(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The rows appended so far; none if no batch had any."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target)
+
+
 def read_keyed(spark: SparkSession, target: str, keys: list[str], schema: StructType) -> DataFrame:
     """The current table: for each key, the row of the latest batch that wrote it."""
     if not path_exists(spark, target):

@@ -134,3 +134,18 @@ def test_folder_of_files_streams_like_one_file(spark, root, log_chunks):
     os.mkdir(f"{folder}/watch_history.parquet")
     _feed(f"{folder}/watch_history.parquet", parts, 4)
     assert_same_rows(spark_rows(streams.stream_late_views(spark, folder)), spark_rows(streams.stream_late_views(spark, root)))
+
+
+@pytest.mark.parametrize("hours_late", [None, 1])
+def test_streams_without_rows_to_write(spark, root, tmp_path, hours_late):
+    """An empty table, and a log without late views, give empty results and not errors."""
+    t = Tables(spark, root)
+    for name in ("watch_history", "api_requests", "talks", "talk_tags", "talk_details", "talk_images", "talk_related"):
+        rows = getattr(t, name).limit(0)
+        if hours_late and name == "watch_history":
+            rows = t.watch_history.limit(5).withColumn("received_at", F.col("viewed_at") + F.expr(f"INTERVAL {hours_late} HOURS"))
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs = (streams.stream_dedup_views, streams.stream_late_views, streams.stream_daily_talk_views, streams.stream_hourly_tag_views,
+            streams.stream_user_tag_counts, streams.stream_related_talk_replies)
+    counts = [job(spark, str(tmp_path)).count() for job in jobs]
+    assert counts == [5 if hours_late else 0, 0, 0, 0, 0, 0]
