@@ -24,7 +24,7 @@ def read_profiles(spark: SparkSession, sources: list[str]) -> tuple[DataFrame, D
     counted or written to a quarantine table; none fails the job."""
     docs, rejected = None, None
     for source in sources:
-        d, r = collection_scan(spark, source, PROFILE_SCHEMA, "json", required=("_id",))
+        d, r = collection_scan(spark, source, PROFILE_SCHEMA)
         docs = d if docs is None else docs.unionByName(d)
         rejected = r if rejected is None else rejected.unionByName(r)
     return docs, rejected

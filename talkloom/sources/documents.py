@@ -10,9 +10,14 @@ content under the next number.  Works on any Hadoop file system.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+
+from ..functions.json import field, is_object, kind, parse_variant
 
 _SNAPSHOT_PREFIX = "v"
 
@@ -110,31 +115,49 @@ class Collection:
 CORRUPT_COLUMN = "_corrupt_record"
 
 
-def collection_scan(spark: SparkSession, source: str, schema: StructType, fmt: str = "json",
-                    required: tuple[str, ...] = ("_id",),
+def _string_fields(t: DataType) -> set[str]:
+    """Names of the string fields at any depth."""
+    if isinstance(t, ArrayType):
+        return _string_fields(t.elementType)
+    if isinstance(t, StructType):
+        return {f.name for f in t if isinstance(f.dataType, StringType)} | {n for f in t for n in _string_fields(f.dataType)}
+    return set()
+
+
+def _one_object(line: Column) -> Column:
+    """Whether a line is one JSON object; within brackets, text after it does not pass."""
+    listed = parse_variant(F.concat(F.lit("["), line, F.lit("]")))
+    return is_object(field(listed, "$[0]")) & field(listed, "$[1]").isNull()
+
+
+def _strings_are_strings(line: Column, schema: StructType) -> Column:
+    """False if a declared string is another JSON value, which a schema would take as text."""
+    parsed, holds = parse_variant(line), F.lit(True)
+    for f in schema:
+        found = F.coalesce(kind(field(parsed, f"$.{f.name}")), F.lit("VOID"))
+        if isinstance(f.dataType, StringType):
+            holds &= found.isin("STRING", "VOID")
+        for name in sorted(_string_fields(f.dataType)):
+            holds &= ~found.rlike(f"[<, ]{re.escape(name)}: (?!STRING|VOID)")
+    return holds
+
+
+def collection_scan(spark: SparkSession, source: str, schema: StructType, required: tuple[str, ...] = ("_id",),
                     options: dict[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Read stored documents through a declared schema; ``options`` go to the reader.
+    """Read stored JSON Lines through a declared schema; ``options`` go to the reader.
 
-    Returns ``(documents, rejected)``.  A line that is not JSON, does not fit
-    the schema or lacks a required field lands in ``rejected`` with its raw
-    text; nothing fails the job and nothing is dropped silently.
+    Returns ``(documents, rejected)``, which together have every line.  A line that is
+    not a JSON object, has a field of another kind than declared or lacks a required
+    field lands in ``rejected`` with its text and the reason, as does an empty line;
+    nothing fails the job and nothing is dropped silently.
     """
-    read_schema = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType())])
-    raw = (spark.read.format(fmt).schema(read_schema).options(**(options or {}))
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
-           .load(source))
-    # The check reads every declared field, so the reader parses (and type
-    # checks) whole documents even when a later step needs only a few columns:
-    # the same line must not pass for a count and fail for a collect.
-    whole = F.to_json(F.struct(*[F.col(f.name) for f in schema.fields]))
-    ok = F.col(CORRUPT_COLUMN).isNull() & (F.length(whole) > 0)
-    for name in required:
-        ok = ok & F.col(name).isNotNull()
-    docs = raw.where(ok).select(*[f.name for f in schema.fields])
-    rejected = raw.where(~ok).select(
-        F.coalesce(F.col(CORRUPT_COLUMN), F.to_json(F.struct(*[f.name for f in schema.fields])))
-        .alias("raw"),
-        F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.lit("unparseable"))
-        .otherwise(F.lit("missing_required")).alias("reason"))
-    return docs, rejected
+    corrupt = StructType([*schema.fields, StructField(CORRUPT_COLUMN, StringType())])
+    lines = spark.read.options(**(options or {})).text(source).select(F.col("value").alias("raw"))
+    parsed = lines.withColumn("doc", F.from_json("raw", corrupt, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))
+    is_whole = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_COLUMN}").isNull() & _one_object(F.col("raw"))
+    lacking = reduce(lambda a, b: a | b, [F.col(f"doc.{name}").isNull() for name in required], F.lit(False))
+    reason = (F.when(F.trim("raw") == "", "empty").when(~is_whole, "unparseable")
+              .when(~_strings_are_strings(F.col("raw"), schema), "another_kind").when(lacking, "missing_required"))
+    checked = parsed.withColumn("reason", reason)
+    return (checked.where(F.col("reason").isNull()).select(*[F.col(f"doc.{f.name}") for f in schema]),
+            checked.where(F.col("reason").isNotNull()).select("raw", "reason"))
