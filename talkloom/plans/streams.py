@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..functions.text import utc_date
+from ..operators.sessions import day_parts, whole_sessions
 from ..session import fresh_path
 from ..sources.tables import Tables
 from ..streaming import requests as srq
 from ..streaming import views as sv
-from ..streaming.sinks import append_new_events, append_to_files, file_stream, read_appended, read_keyed, recount_viewed_days, upsert_by_batch
+from ..streaming.days import DayCounts
+from ..streaming.sinks import append_new_events, append_to_files, file_stream, read_appended, read_keyed, upsert_by_batch
 from .catalog import catalog_from_tables
 
 
@@ -49,27 +53,33 @@ def run_late_views(spark: SparkSession, folder: str, pattern: str, schema: Struc
     return read_appended(spark, target, late.schema)
 
 
-def _recounted(spark: SparkSession, stream: DataFrame, counted: Callable[[DataFrame], DataFrame], keys: list[str],
-               target: str, checkpoint: str) -> DataFrame:
-    """The current counts of all on-time views, after the days that new files touch
-    were counted again."""
-    views = sv.on_time_views(stream)
-    _run(recount_viewed_days(views, counted, f"{target}/views", f"{target}/counts", checkpoint))
-    return read_keyed(spark, f"{target}/counts", keys, counted(views).schema)
+def _counted_by_day(stream: DataFrame, counted: Callable[[DataFrame], DataFrame], day: Column, target: str, checkpoint: str) -> DataFrame:
+    """Counts of all on-time views, stored for each day once it is closed."""
+    days = DayCounts(sv.on_time_views(stream), counted, day, target, sv.LATENESS_MICROS)
+    _run(days.start(checkpoint))
+    return days.read()
 
 
 def run_daily_talk_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                          talks: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Stream on-time views into per-day talk counts."""
     stream = _log_stream(spark, folder, pattern, schema)
-    return _recounted(spark, stream, lambda views: sv.daily_talk_views(views, talks), ["day", "id"], target, checkpoint)
+    return _counted_by_day(stream, lambda views: sv.daily_talk_views(views, talks), F.col("day"), target, checkpoint)
 
 
 def run_hourly_tag_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
                          talks: DataFrame, tags: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Stream on-time views into per-hour tag volumes."""
     stream = _log_stream(spark, folder, pattern, schema)
-    return _recounted(spark, stream, lambda views: sv.hourly_tag_views(views, talks, tags), ["hour_start", "tag"], target, checkpoint)
+    return _counted_by_day(stream, lambda views: sv.hourly_tag_views(views, talks, tags), utc_date("hour_start"), target, checkpoint)
+
+
+def run_session_views(spark: SparkSession, folder: str, pattern: str, schema: StructType,
+                      talks: DataFrame, related: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Stream on-time views into viewing sessions."""
+    stream = _log_stream(spark, folder, pattern, schema)
+    parts = _counted_by_day(stream, lambda views: day_parts(views, talks, related), utc_date("session_start"), target, checkpoint)
+    return whole_sessions(parts, related)
 
 
 def run_user_tag_counts(spark: SparkSession, folder: str, pattern: str, schema: StructType,
@@ -134,6 +144,30 @@ def stream_hourly_tag_views(spark: SparkSession, root: str) -> DataFrame:
                                 t.talk_tags, *_fresh(spark, "hourly_tags"))
 
 
+def stream_session_views(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's viewing sessions, and how often they go on to a listed related talk."""
+    t = Tables(spark, root)
+    return run_session_views(spark, _files(t, "watch_history"), "*.parquet", _log_schema(t), t.talks,
+                             t.talk_related, *_fresh(spark, "sessions"))
+
+
+SESSION_VIEWS_SQL = """
+WITH v AS (SELECT DISTINCT event_id, user_id, url, viewed_at FROM watch_history
+           WHERE user_id IS NOT NULL AND received_at <= viewed_at + INTERVAL 48 HOURS),
+     g AS (SELECT *, viewed_at - lag(viewed_at) OVER (PARTITION BY user_id ORDER BY viewed_at, event_id) > INTERVAL 30 MINUTES AS gap FROM v),
+     n AS (SELECT *, count(*) FILTER (gap) OVER (PARTITION BY user_id ORDER BY viewed_at, event_id ROWS UNBOUNDED PRECEDING) AS session FROM g),
+     u AS (SELECT DISTINCT url, id AS video_id FROM talks WHERE id IS NOT NULL AND url IS NOT NULL),
+     o AS (SELECT user_id, session, event_id, video_id, lead(event_id) OVER w AS next_event, lead(video_id) OVER w AS next_talk
+           FROM n JOIN u USING (url) WINDOW w AS (PARTITION BY user_id, session ORDER BY viewed_at, event_id, video_id)),
+     l AS (SELECT DISTINCT id, related_id FROM talk_related),
+     c AS (SELECT user_id, session, count(*) AS transitions, count(l.id) AS followed
+           FROM o LEFT JOIN l ON l.id = video_id AND l.related_id = next_talk WHERE next_event <> event_id GROUP BY ALL),
+     s AS (SELECT user_id, session, min(viewed_at) AS session_start, max(viewed_at) AS session_end, count(*) AS views FROM n GROUP BY ALL)
+SELECT user_id, session_start, session_end, views, coalesce(transitions, 0) AS transitions, coalesce(followed, 0) AS followed
+FROM s LEFT JOIN c USING (user_id, session)
+"""
+
+
 def stream_user_tag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per-user tag counts kept current from the streamed log."""
     t = Tables(spark, root)

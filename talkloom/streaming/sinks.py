@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from ..functions.text import utc_date
 from ..sources.documents import path_exists
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
 DAY_COLUMN = "arrival_day"
-VIEWED_DAY_COLUMN = "viewed_day"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
@@ -40,18 +37,6 @@ def append_to_files(df: DataFrame, target: str, checkpoint: str,
     return writer.start(target)
 
 
-def _append_new(batch: DataFrame, target: str, day_column: str, day: Column) -> list:
-    """Append the events that the table does not hold yet; returns the days of the batch."""
-    new = batch.dropDuplicates(["event_id"]).withColumn(day_column, day)
-    days = [r[0] for r in batch.select(day).distinct().collect()]
-    if path_exists(batch.sparkSession, target):
-        seen = batch.sparkSession.read.schema(new.schema).parquet(target).where(F.col(day_column).isin(days))
-        new = new.join(seen.select("event_id"), "event_id", "left_anti")
-    # Few files a day, and large days in several.
-    new.hint("rebalance", day_column).write.mode("append").partitionBy(day_column).parquet(target)
-    return days
-
-
 def append_new_events(df: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append each event once to a table partitioned by arrival day.
 
@@ -60,33 +45,14 @@ def append_new_events(df: DataFrame, target: str, checkpoint: str, available_now
     after a stop finds what it had already written there.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        _append_new(batch, target, DAY_COLUMN, F.to_date("received_at"))
-
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def _write_attempt(rows: DataFrame, target: str, batch_id: int) -> None:
-    attempt = uuid.uuid4().hex[:12]
-    rows.write.mode("errorifexists").parquet(f"{target}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
-
-
-def recount_viewed_days(df: DataFrame, counted: Callable[[DataFrame], DataFrame], events: str, counts: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Keep each view once in the table ``events``, partitioned by the UTC day of
-    the view, and write ``counted`` of the days that a batch touches to ``counts``.
-
-    Copies of a view have the same ``viewed_at``, so they meet in one day.  Days can
-    come in any order and again; ``read_keyed`` takes the newest count of each key.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        days = _append_new(batch, events, VIEWED_DAY_COLUMN, utc_date("viewed_at"))
-        if days:
-            schema = StructType(df.schema.fields).add(VIEWED_DAY_COLUMN, "date")
-            views = df.sparkSession.read.schema(schema).parquet(events).where(F.col(VIEWED_DAY_COLUMN).isin(days))
-            _write_attempt(counted(views), counts, batch_id)
+        day = F.to_date("received_at")
+        new = batch.dropDuplicates(["event_id"]).withColumn(DAY_COLUMN, day)
+        if path_exists(batch.sparkSession, target):
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            seen = batch.sparkSession.read.schema(new.schema).parquet(target).where(F.col(DAY_COLUMN).isin(days))
+            new = new.join(seen.select("event_id"), "event_id", "left_anti")
+        # Few files a day, and large days in several.
+        new.hint("rebalance", DAY_COLUMN).write.mode("append").partitionBy(DAY_COLUMN).parquet(target)
 
     writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
@@ -104,7 +70,8 @@ def upsert_by_batch(df: DataFrame, target: str, checkpoint: str, output_mode: st
     never count twice.  A failed attempt leaves no committed files.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_attempt(batch, target, batch_id)
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{target}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}")
 
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(write))

@@ -2,8 +2,8 @@
 
 Redelivered copies of an event are identical.  Files of the log can come in any
 order, so copies are recognised however far apart they arrive: the view tables
-are checked for the days of each batch, and running counts remember the event
-ids.  In daily and hourly counts, a view counts when it arrives at most 48 hours
+are checked for the days of each batch, counts by day take each event once, and
+running counts remember the event ids.  In daily and hourly counts, a view counts when it arrives at most 48 hours
 after it happened, whenever its file is read.  Views arriving later are routed to
 the late view table instead.
 """
@@ -36,7 +36,8 @@ def late_views(views: DataFrame) -> DataFrame:
 
 def on_time_views(views: DataFrame) -> DataFrame:
     """Events arriving at most 48 hours after the view, with what the counts need."""
-    return views.where(~_is_late() & F.col("viewed_at").isNotNull()).select("event_id", "user_id", "url", "viewed_at")
+    return views.where(~_is_late() & F.col("viewed_at").isNotNull()).select(
+        "event_id", "user_id", "url", "viewed_at", "received_at")
 
 
 def daily_talk_views(views: DataFrame, talks: DataFrame) -> DataFrame:

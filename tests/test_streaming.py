@@ -9,12 +9,13 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from talkloom.operators import history as hs
 from talkloom.plans import requests, streams
 from talkloom.sources.tables import Tables
 
-from .conftest import assert_same_rows, spark_rows
+from .conftest import assert_same_rows, duck_rows, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -98,6 +99,46 @@ def test_hourly_tag_views_count_pairs_and_viewers(spark, root, ordered_chunks):
     assert_same_rows(spark_rows(got), spark_rows(expected))
 
 
+def test_sessions_over_parts_in_any_order(spark, duck, root, ordered_chunks):
+    t = Tables(spark, root)
+    got = _run_in_two_steps(spark, ordered_chunks, lambda f, p, s, tg, ck: streams.run_session_views(
+        spark, f, p, s, t.talks, t.talk_related, tg, ck))
+    assert_same_rows(spark_rows(got), duck_rows(duck, streams.SESSION_VIEWS_SQL))
+
+
+def test_session_over_midnight_and_joined_by_a_later_view(spark, tmp_path):
+    """One user watches around midnight; the view that closes the gap is read last."""
+    talks = spark.createDataFrame([("a", "A"), ("b", "B"), ("b2", "B"), ("c", "C")], "id string, url string")
+    related = spark.createDataFrame([("a", "b"), ("b2", "c"), ("b", "c"), ("a", None)], "id string, related_id string")
+    schema = "event_id long, user_id long, url string, viewed_at timestamp, received_at timestamp"
+    views = [(1, 7, "A", "2024-03-01 23:20:00"), (2, 7, None, "2024-03-02 00:15:00"), (3, 7, "C", "2024-03-02 00:45:00"),
+             (4, 7, "C", "2024-03-02 01:15:01"), (5, None, "A", "2024-03-02 00:00:00"), (6, 8, "A", "2024-03-09 12:00:00"),
+             (7, 7, "B", "2024-03-01 23:50:00")]
+    folder = tmp_path / "log"
+
+    def run(rows):
+        rows = spark.createDataFrame(rows, "event_id long, user_id long, url string, at string")
+        rows.selectExpr("event_id", "user_id", "url", "timestamp(at) viewed_at", "timestamp(at) received_at").coalesce(1).write.mode("append").parquet(str(folder))
+        got = streams.run_session_views(spark, str(folder), "*.parquet", StructType.fromDDL(schema), talks, related, f"{tmp_path}/table", f"{tmp_path}/checkpoint")
+        return sorted((r.user_id, r.s, r.e, r.views, r.transitions, r.followed) for r in got.selectExpr(
+            "*", "date_format(session_start, 'dd HH:mm') s", "date_format(session_end, 'dd HH:mm') e").collect())
+
+    after = [(7, "02 01:15", "02 01:15", 1, 0, 0), (8, "09 12:00", "09 12:00", 1, 0, 0)]
+    assert run(views[:6]) == [(7, "01 23:20", "01 23:20", 1, 0, 0), (7, "02 00:15", "02 00:45", 2, 0, 0), *after]
+    assert run(views[6:] + views[:1]) == [(7, "01 23:20", "02 00:45", 4, 2, 2), *after]
+
+
+def test_closed_days_are_counted_once(spark, root, log_chunks):
+    """In a log read in order, no day is stored twice."""
+    schema, parts = log_chunks
+    folder, out = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    for upto in (2, 4):
+        _feed(folder, parts, upto)
+        streams.run_daily_talk_views(spark, folder, "part-*.parquet", schema, Tables(spark, root).talks, f"{out}/table", f"{out}/checkpoint")
+    stored = spark.read.parquet(f"{out}/table/counts").select("part", "viewed_day").distinct().groupBy("viewed_day").count()
+    assert stored.where("count > 1").isEmpty() and stored.count() > 150
+
+
 def test_late_views_are_set_aside_once(spark, root, log_chunks):
     t = Tables(spark, root)
     got = _run_in_two_steps(spark, log_chunks, lambda *a: streams.run_late_views(spark, *a))
@@ -146,6 +187,7 @@ def test_streams_without_rows_to_write(spark, root, tmp_path, hours_late):
             rows = t.watch_history.limit(5).withColumn("received_at", F.col("viewed_at") + F.expr(f"INTERVAL {hours_late} HOURS"))
         rows.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
     jobs = (streams.stream_dedup_views, streams.stream_late_views, streams.stream_daily_talk_views, streams.stream_hourly_tag_views,
-            streams.stream_user_tag_counts, streams.stream_related_talk_replies)
+            streams.stream_user_tag_counts, streams.stream_related_talk_replies, streams.stream_session_views)
     counts = [job(spark, str(tmp_path)).count() for job in jobs]
-    assert counts == [5 if hours_late else 0, 0, 0, 0, 0, 0]
+    assert counts [:-1] == [5 if hours_late else 0, 0, 0, 0, 0, 0]
+    assert bool(counts[-1]) == bool(hours_late)
