@@ -329,3 +329,6 @@ SELECT delivered_at, id,
        CASE WHEN has_prev IS NULL THEN [] ELSE diffs END AS changed_fields
 FROM c
 """
+
+# The catalog of the merged talk list.
+REFRESHED_CATALOG_SQL = TALK_CATALOG_SQL.replace(f"t AS ({_TALKS_LEAST})", f"t AS ({UPSERT_CATALOG_UPDATES_SQL})")

@@ -13,7 +13,7 @@ from talkloom.sources.csv import write_csv_quoted
 from talkloom.sources.documents import Collection
 from talkloom.sources.tables import Tables
 
-from .conftest import assert_same_rows, spark_rows
+from .conftest import assert_same_rows, duck_rows, spark_rows
 
 
 def _empty_to_null(df):
@@ -67,8 +67,9 @@ def test_upsert_job_resumes_and_gives_the_same_snapshot(spark, root):
     assert spark_rows(Collection(spark, fresh).read()) == first
 
 
-def test_refresh_twice_gives_the_same_documents(spark, root):
+def test_refresh_twice_gives_the_same_documents(spark, duck, root):
     a = spark_rows(catalog.refresh_talk_catalog(spark, root))
+    assert_same_rows(a, duck_rows(duck, catalog.REFRESHED_CATALOG_SQL))
     assert a == spark_rows(catalog.refresh_talk_catalog(spark, root))
 
 
