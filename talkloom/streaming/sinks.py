@@ -81,10 +81,10 @@ def upsert_by_batch(df: DataFrame, target: str, checkpoint: str, output_mode: st
 
 
 def read_appended(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The rows appended so far; none if no batch had any."""
+    """The rows appended so far, with the columns of ``schema`` only; none if no batch had any."""
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(target)
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def read_keyed(spark: SparkSession, target: str, keys: list[str], schema: StructType) -> DataFrame:
