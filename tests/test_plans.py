@@ -7,6 +7,8 @@ import pytest
 
 from talkloom.plans import books, catalog, history, requests, tags
 
+from .conftest import data_dir
+
 JOBS = [
     catalog.talk_cards, catalog.browse_tag_pages, catalog.catalog_quality_report,
     catalog.talk_update_changes, tags.tag_rows_with_frequency, tags.tag_cooccurrence_pairs,
@@ -40,3 +42,20 @@ def test_scans_read_only_needed_columns(spark, root):
     talk_scans = [line for line in plan_text(df).split("\n")
                   if "FileScan parquet" in line and "talks.parquet" in line]
     assert talk_scans and all("IsNotNull(id)" in s for s in talk_scans)
+
+
+@pytest.mark.parametrize("job", [history.resolve_views_to_talks],
+                         ids=["resolve_views_to_talks"])
+def test_views_of_one_url_are_not_collected_in_a_task(spark, job):
+    # Talks too large to send to every task: views meet them by URL, and one URL can hold most views.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(job(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "ShuffledHashJoin [url" in text and "SortMergeJoin [url" not in text
+    # The joined rows are dealt by event before any aggregation compares them.
+    above = text[:text.index("ShuffledHashJoin [url")].split("\n")
+    dealt = max(i for i, line in enumerate(above) if "Exchange hashpartitioning(event_id" in line)
+    assert not any("Aggregate" in line for line in above[dealt:])
