@@ -44,8 +44,8 @@ def test_scans_read_only_needed_columns(spark, root):
     assert talk_scans and all("IsNotNull(id)" in s for s in talk_scans)
 
 
-@pytest.mark.parametrize("job", [history.resolve_views_to_talks, history.unknown_history_urls],
-                         ids=["resolve_views_to_talks", "unknown_history_urls"])
+@pytest.mark.parametrize("job", [history.resolve_views_to_talks, history.unknown_history_urls, history.user_watch_summary],
+                         ids=["resolve_views_to_talks", "unknown_history_urls", "user_watch_summary"])
 def test_views_of_one_url_are_not_collected_in_a_task(spark, job):
     # Talks too large to send to every task: views meet them by URL, and one URL can hold most views.
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
