@@ -59,3 +59,8 @@ def test_views_of_one_url_are_not_collected_in_a_task(spark, job):
     above = text[:text.index("ShuffledHashJoin [url")].split("\n")
     dealt = max(i for i, line in enumerate(above) if "Exchange hashpartitioning(event_id" in line)
     assert not any("Aggregate" in line for line in above[dealt:])
+
+
+def test_similar_talks_pass_on_no_tag_sets(spark):
+    text = plan_text(tags.similar_talks_by_tags(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(subset" not in text and "array_intersect" not in text
