@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from ..functions.json import field, is_object, kind, parse_variant
+from ..functions.json import field, kind, parse_variant
 
 _SNAPSHOT_PREFIX = "v"
 
@@ -124,21 +124,21 @@ def _string_fields(t: DataType) -> set[str]:
     return set()
 
 
-def _one_object(line: Column) -> Column:
-    """Whether a line is one JSON object; within brackets, text after it does not pass."""
-    listed = parse_variant(F.concat(F.lit("["), line, F.lit("]")))
-    return is_object(field(listed, "$[0]")) & field(listed, "$[1]").isNull()
+def _is_one_object(line: Column, listed: Column) -> Column:
+    """Whether a line is one JSON object.  ``listed`` is the line parsed within brackets,
+    where text after the object does not pass."""
+    return listed.isNotNull() & line.rlike(r"\A\s*\{") & field(listed, "$[1]").isNull()
 
 
-def _strings_are_strings(line: Column, schema: StructType) -> Column:
+def _strings_are_strings(listed: Column, schema: StructType) -> Column:
     """False if a declared string is another JSON value, which a schema would take as text."""
-    parsed, holds = parse_variant(line), F.lit(True)
+    holds = F.lit(True)
     for f in schema:
-        found = F.coalesce(kind(field(parsed, f"$.{f.name}")), F.lit("VOID"))
+        found = F.coalesce(kind(field(listed, f"$[0].{f.name}")), F.lit("VOID"))
         if isinstance(f.dataType, StringType):
             holds &= found.isin("STRING", "VOID")
-        for name in sorted(_string_fields(f.dataType)):
-            holds &= ~found.rlike(f"[<, ]{re.escape(name)}: (?!STRING|VOID)")
+        if names := "|".join(re.escape(name) for name in sorted(_string_fields(f.dataType))):
+            holds &= ~found.rlike(f"[<, ]({names}): (?!STRING|VOID)")
     return holds
 
 
@@ -153,11 +153,14 @@ def collection_scan(spark: SparkSession, source: str, schema: StructType, requir
     """
     corrupt = StructType([*schema.fields, StructField(CORRUPT_COLUMN, StringType())])
     lines = spark.read.options(**(options or {})).text(source).select(F.col("value").alias("raw"))
-    parsed = lines.withColumn("doc", F.from_json("raw", corrupt, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}))
-    is_whole = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_COLUMN}").isNull() & _one_object(F.col("raw"))
+    # Generated columns are computed once for each line, however often they are used below.
+    parsed = lines.select("raw", F.inline(F.array(F.struct(
+        F.from_json("raw", corrupt, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("doc"),
+        parse_variant(F.concat(F.lit("["), "raw", F.lit("]"))).alias("listed")))))
+    is_whole = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT_COLUMN}").isNull() & _is_one_object(F.col("raw"), F.col("listed"))
     lacking = reduce(lambda a, b: a | b, [F.col(f"doc.{name}").isNull() for name in required], F.lit(False))
     reason = (F.when(F.trim("raw") == "", "empty").when(~is_whole, "unparseable")
-              .when(~_strings_are_strings(F.col("raw"), schema), "another_kind").when(lacking, "missing_required"))
+              .when(~_strings_are_strings(F.col("listed"), schema), "another_kind").when(lacking, "missing_required"))
     checked = parsed.withColumn("reason", reason)
     return (checked.where(F.col("reason").isNull()).select(*[F.col(f"doc.{f.name}") for f in schema]),
             checked.where(F.col("reason").isNotNull()).select("raw", "reason"))

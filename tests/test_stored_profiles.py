@@ -42,3 +42,10 @@ def test_documents_and_rejected_lines_are_all_lines(spark, root, tmp_path):
     got = {(r._id, json.dumps(r.asDict(recursive=True)["all_tags_info"])) for r in docs.collect()}
     full = lambda t: t and {"tag": t.get("tag"), "tag_count": t.get("tag_count"), "videos": t.get("videos") and [v and {"video_id": v.get("video_id")} for v in t["videos"]]}
     assert got == {(d["_id"], json.dumps(d.get("all_tags_info") and [full(t) for t in d["all_tags_info"]])) for d in kept}
+
+
+def test_each_line_is_parsed_once(spark, tmp_path):
+    spark.createDataFrame([('{"_id": "a"}',)], "value string").write.text(str(tmp_path / "lines"))
+    for part in read_profiles(spark, [str(tmp_path / "lines")]):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == plan.count("parseJson(") == 1, plan
