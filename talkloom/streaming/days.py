@@ -30,7 +30,8 @@ _EPOCH = date(1970, 1, 1)
 
 
 class DayCounts:
-    """``counted`` of the distinct views of each day, kept below ``target``.
+    """``counted`` of the views of each day, kept below ``target``.  It gets the views of
+    whole days, copies included, and counts each view once.
 
     ``views`` is a stream with event_id, viewed_at and received_at.  ``day`` gives the
     UTC day of a counted row.  The driver sees one row for each day of the log."""
@@ -49,7 +50,8 @@ class DayCounts:
         days = self._days()
         closed = [d for d in days if not d.changed]
         still_open = self._counts([d for d in days if d.changed])
-        where = self.spark.createDataFrame([(d[DAY], d.counted) for d in closed], f"{DAY} date, {PART} string")
+        # One row for each day, so the stored counts need not be shuffled.
+        where = F.broadcast(self.spark.createDataFrame([(d[DAY], d.counted) for d in closed], f"{DAY} date, {PART} string"))
         schema = StructType(still_open.schema.fields).add(PART, "string")
         stored = self._parts(self.count_table, {d.counted for d in closed}, schema)
         return stored.join(where, [DAY, PART], "left_semi").drop(PART).unionByName(still_open).drop(DAY)
@@ -87,6 +89,6 @@ class DayCounts:
         return self.spark.read.schema(schema).option("basePath", table).parquet(*(f"{table}/{PART}={p}" for p in sorted(parts)))
 
     def _counts(self, days: list[Row]) -> DataFrame:
-        """Computed from the parts that have views of the days, each view once."""
+        """Computed from the parts that have views of the days."""
         views = self._parts(self.view_table, {p for d in days for p in d.parts}, self.schema).where(F.col(DAY).isin([d[DAY] for d in days]))
-        return self.counted(views.select(self.views.columns).dropDuplicates(["event_id"])).withColumn(DAY, self.day)
+        return self.counted(views.select(self.views.columns)).withColumn(DAY, self.day)

@@ -42,13 +42,13 @@ def on_time_views(views: DataFrame) -> DataFrame:
 
 def daily_talk_views(views: DataFrame, talks: DataFrame) -> DataFrame:
     """Distinct views per UTC day and talk."""
-    counted = views.join(talk_urls(talks), "url", "inner")
+    counted = views.dropDuplicates(["event_id"]).join(talk_urls(talks), "url", "inner")
     return counted.groupBy(utc_date("viewed_at").alias("day"), F.col("video_id").alias("id")).agg(F.count(F.lit(1)).alias("views"))
 
 
 def hourly_tag_views(views: DataFrame, talks: DataFrame, tags: DataFrame) -> DataFrame:
     """View pairs and signed-in viewers per UTC hour and tag, of distinct views."""
-    counted = views.join(talk_urls(talks), "url", "inner")
+    counted = views.dropDuplicates(["event_id"]).join(talk_urls(talks), "url", "inner")
     tag_rows = tag_multiplicity(tags)
     pairs = counted.join(tag_rows, "video_id", "inner")
     per_viewer = pairs.groupBy(utc_hour_start("viewed_at").alias("hour_start"), "tag", "user_id").agg(F.sum("mult").alias("_views"))

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from talkloom.operators.sessions import day_parts
 from talkloom.plans import books, catalog, history, requests, tags
+from talkloom.sources.tables import Tables
 
 from .conftest import data_dir
 
@@ -64,3 +66,20 @@ def test_views_of_one_url_are_not_collected_in_a_task(spark, job):
 def test_similar_talks_pass_on_no_tag_sets(spark):
     text = plan_text(tags.similar_talks_by_tags(spark, data_dir("sf0.001")))
     assert "hashpartitioning(subset" not in text and "array_intersect" not in text
+
+
+def test_only_transitions_are_dealt_by_talk(spark):
+    """Sessions of a day are built where its views are; all views are dealt by user once."""
+    t = Tables(spark, data_dir("sf0.001"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    old = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        text = plan_text(day_parts(t.watch_history, t.talks, t.talk_related))
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    by_talk = [line for line in text.split("\n") if "Join [_from" in line]
+    assert by_talk and all("LeftSemi" in line for line in by_talk)
+    assert sum("Exchange hashpartitioning(user_id" in line and "REPARTITION" in line and "Reused" not in line for line in text.split("\n")) == 1
