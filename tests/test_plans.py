@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from talkloom.operators import history as hs
 from talkloom.operators.sessions import day_parts
 from talkloom.plans import books, catalog, history, requests, tags
 from talkloom.sources.tables import Tables
@@ -83,3 +84,12 @@ def test_only_transitions_are_dealt_by_talk(spark):
     by_talk = [line for line in text.split("\n") if "Join [_from" in line]
     assert by_talk and all("LeftSemi" in line for line in by_talk)
     assert sum("Exchange hashpartitioning(user_id" in line and "REPARTITION" in line and "Reused" not in line for line in text.split("\n")) == 1
+
+
+@pytest.mark.parametrize("count", [hs.interest_drift], ids=lambda count: count.__name__)
+def test_tags_unfold_where_rows_are_dealt_by_user(spark, count):
+    """So the tags of a popular talk are not counted for all its viewers in one task."""
+    t = Tables(spark, data_dir("sf0.001"))
+    lines = plan_text(count(hs.resolve_views(t.watch_history, t.talks), t.talk_tags)).split("\n")
+    unfolded = [i for i, line in enumerate(lines) if "Generate inline" in line]
+    assert unfolded and all("Exchange hashpartitioning(user_id" in lines[i + 1] for i in unfolded)
