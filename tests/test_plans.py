@@ -86,7 +86,7 @@ def test_only_transitions_are_dealt_by_talk(spark):
     assert sum("Exchange hashpartitioning(user_id" in line and "REPARTITION" in line and "Reused" not in line for line in text.split("\n")) == 1
 
 
-@pytest.mark.parametrize("count", [hs.tag_view_pairs, hs.interest_drift], ids=lambda count: count.__name__)
+@pytest.mark.parametrize("count", [hs.tag_view_pairs, hs.interest_drift, hs.user_tag_totals], ids=lambda count: count.__name__)
 def test_tags_unfold_where_rows_are_dealt_by_user(spark, count):
     """So the tags of a popular talk are not counted for all its viewers in one task."""
     t = Tables(spark, data_dir("sf0.001"))
